@@ -1,11 +1,14 @@
-"""Gold metrics, campaign rules and rankings over the Silver rows of a data folder."""
+"""Gold metrics, campaign rules, rankings and estimates over the Silver rows of a data folder."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from barriopulse.jobs import inputs
-from barriopulse.operators import metrics, rules
+from barriopulse.operators import metrics, reports, rules, sketches
+
+S = inputs.DEFAULTS
 
 
 def metrics_by_barrio(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -19,3 +22,105 @@ def metrics_by_segment_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def metrics_by_age_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.metrics_by_age_weekday(inputs.silver(spark, data_dir))
+
+
+def metrics_by_comuna_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.metrics_by_comuna_day(inputs.silver(spark, data_dir))
+
+
+def daily_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.daily_active_users(inputs.silver(spark, data_dir))
+
+
+def zone_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.zone_distribution(inputs.silver(spark, data_dir))
+
+
+def zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    return metrics.zone_coverage(inputs.silver(spark, data_dir), inputs.zones(spark, data_dir))
+
+
+def inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Registered users with no Silver row: a re-engagement audience."""
+    active = inputs.silver(spark, data_dir).select("user_id")
+    registered = inputs.users(spark, data_dir).select("user_id").distinct()
+    return registered.join(active, "user_id", "left_anti")
+
+
+def _rule_inputs(spark: SparkSession, data_dir: str):
+    silver = inputs.silver(spark, data_dir)
+    return metrics.metrics_by_segment_hour(silver), metrics.metrics_by_age_weekday(silver)
+
+
+def rule_premium_night(spark: SparkSession, data_dir: str) -> DataFrame:
+    seg_hour, _ = _rule_inputs(spark, data_dir)
+    return rules.rule_premium_night(seg_hour, S.rule_threshold)
+
+
+def rule_young_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
+    _, age_wd = _rule_inputs(spark, data_dir)
+    return rules.rule_young_weekend(age_wd, S.rule_threshold)
+
+
+def campaign_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    seg_hour, age_wd = _rule_inputs(spark, data_dir)
+    return rules.campaign_recommendations(seg_hour, age_wd, S.rule_threshold)
+
+
+def rule_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    seg_hour, age_wd = _rule_inputs(spark, data_dir)
+    return rules.threshold_sweep(seg_hour, age_wd, (1, 2, 5, 10, 50))
+
+
+def campaign_audience(spark: SparkSession, data_dir: str) -> DataFrame:
+    silver = inputs.silver(spark, data_dir)
+    recs = rules.campaign_recommendations(
+        metrics.metrics_by_segment_hour(silver), metrics.metrics_by_age_weekday(silver), S.rule_threshold
+    )
+    return rules.campaign_audience(silver, recs)
+
+
+def top_barrio_days(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    m = metrics_by_barrio(spark, data_dir)
+    order = [F.col("total_eventos").desc()] + [F.col(c).asc_nulls_last() for c in ("fecha", "barrio", "comuna")]
+    return reports.top_k(m, order, k, ["fecha", "barrio", "comuna", "total_eventos", "usuarios_unicos"])
+
+
+def top_segment_hours(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    m = metrics_by_segment_hour(spark, data_dir)
+    order = [F.col("total_eventos").desc()] + [F.col(c).asc_nulls_last() for c in ("segmento", "hora_del_dia", "barrio")]
+    return reports.top_k(m, order, k, ["segmento", "hora_del_dia", "barrio", "total_eventos"])
+
+
+def top_age_weekdays(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    m = metrics_by_age_weekday(spark, data_dir)
+    order = [F.col("total_eventos").desc()] + [F.col(c).asc_nulls_last() for c in ("rango_etario", "dia_semana", "barrio")]
+    return reports.top_k(m, order, k, ["rango_etario", "dia_semana", "barrio", "total_eventos"])
+
+
+def top_zones(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
+    m = zone_distribution(spark, data_dir)
+    order = [F.col("count").desc(), F.col("barrio").asc_nulls_last()]
+    return reports.top_k(m, order, k, ["barrio", "count"])
+
+
+def approx_unique_users_by_barrio_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    located = metrics.located(inputs.silver(spark, data_dir))
+    return sketches.estimate_users(sketches.unique_user_sketches(located))
+
+
+def approx_heavy_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.heavy_users(inputs.deduplicated(spark, data_dir), 0.01)
+
+
+def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    return sketches.lag_quantiles(inputs.deduplicated(spark, data_dir))
+
+
+def sample_events(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
+    return sketches.hashed_sample(inputs.silver(spark, data_dir), fraction, seed)
+
+
+def preview_rows(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    cols = ["event_id", "latitude", "longitude", "barrio", "comuna", "nombre", "segmento"]
+    return reports.preview_rows(inputs.silver(spark, data_dir), cols, k)
