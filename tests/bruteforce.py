@@ -65,7 +65,11 @@ def load(data_dir: str, name: str) -> pd.DataFrame:
 
 def bronze(data_dir: str, keep_offsets: bool = False) -> pd.DataFrame:
     msgs = load(data_dir, "geo_messages")
-    rows = pd.DataFrame([_decode(v) for v in msgs["value"]], columns=PAYLOAD)
+    decoded = [_decode(v) for v in msgs["value"]]
+    rows = pd.DataFrame(decoded, columns=PAYLOAD)
+    # Keep None and NaN apart: a NaN coordinate is present, a missing one is not.
+    for c in ("latitude", "longitude"):
+        rows[c] = pd.Series([d[c] for d in decoded], dtype=object)
     rows["kafka_timestamp"] = pd.to_datetime(msgs["timestamp"], utc=True).values
     rows["event_ts"] = [parse_ts(t) for t in rows["timestamp"]]
     ts = pd.to_datetime(rows["event_ts"], utc=True)
@@ -82,8 +86,10 @@ def bronze(data_dir: str, keep_offsets: bool = False) -> pd.DataFrame:
 
 
 def status(b: pd.DataFrame) -> pd.Series:
-    required = b[["event_id", "user_id", "timestamp", "latitude", "longitude"]].notna().all(axis=1)
-    lat, lon = b["latitude"], b["longitude"]
+    present = [b[c].map(lambda v: v is not None) for c in ("event_id", "user_id", "timestamp", "latitude", "longitude")]
+    required = pd.concat(present, axis=1).all(axis=1)
+    lat = pd.to_numeric(b["latitude"], errors="coerce")
+    lon = pd.to_numeric(b["longitude"], errors="coerce")
     inside = lat.between(-34.70, -34.53) & lon.between(-58.53, -58.35)
     return pd.Series(np.where(~required, "invalid", np.where(~inside, "outside", "inside")), index=b.index)
 
@@ -145,6 +151,7 @@ def point_zone_flags(x: np.ndarray, y: np.ndarray, zones: pd.DataFrame):
 
 
 def locate(df: pd.DataFrame, zones: pd.DataFrame) -> pd.DataFrame:
+    df = df.assign(latitude=pd.to_numeric(df["latitude"]), longitude=pd.to_numeric(df["longitude"]))
     x = df["longitude"].to_numpy(dtype=float)
     y = df["latitude"].to_numpy(dtype=float)
     contain, _ = point_zone_flags(x, y, zones)
