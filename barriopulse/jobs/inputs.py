@@ -16,7 +16,8 @@ DEFAULTS = PipelineSettings()
 
 
 def topic_source(data_dir: str) -> TopicSource:
-    return TopicSource(path=f"{data_dir}/geo_messages.parquet")
+    """The topic as the ``geo_messages`` Parquet file of a data folder, readable in batch or as a stream."""
+    return TopicSource(path=data_dir, options={"pathGlobFilter": "geo_messages.parquet"})
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:

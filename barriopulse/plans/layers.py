@@ -161,9 +161,10 @@ def refresh_layers(
     users: DataFrame,
     zones: DataFrame,
     settings: PipelineSettings = PipelineSettings(),
+    bronze: DataFrame | None = None,
 ) -> DataFrame:
     """Rebuild rejects, Silver and Gold from the stored Bronze table; report each table's rows."""
-    refresh_silver(spark, paths, users, zones, settings)
+    refresh_silver(spark, paths, users, zones, settings, bronze)
     refresh_gold(spark, paths, settings)
     return table_counts(spark, paths, settings=settings)
 
