@@ -14,12 +14,17 @@ def decode_events(envelope: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Seven flat payload columns plus ``kafka_timestamp`` (the broker time) per message.
 
     ``keep`` names envelope columns to carry along, e.g. ``partition`` and ``offset``.
+
+    The parsed struct is produced by a generator (``inline`` of a one-element
+    array). Filters on payload fields, such as the required-field check, then
+    stay above it; through a plain projection the optimizer would copy
+    ``from_json`` into every such predicate and parse each message once per
+    field.
     """
-    return envelope.select(
-        *[F.col(c) for c in keep],
-        decoded_payload("value").alias("payload"),
-        F.col("timestamp").alias("kafka_timestamp"),
-    ).select(*[F.col(c) for c in keep], *payload_fields("payload"), "kafka_timestamp")
+    row = F.struct(decoded_payload("value").alias("payload"), F.col("timestamp").alias("kafka_timestamp"))
+    return envelope.select(*[F.col(c) for c in keep], F.inline(F.array(row))).select(
+        *[F.col(c) for c in keep], *payload_fields("payload"), "kafka_timestamp"
+    )
 
 
 def with_event_time(df: DataFrame, text_col: str = "timestamp", out_col: str = "event_ts") -> DataFrame:

@@ -35,7 +35,7 @@ def enrich(kept: DataFrame, users: DataFrame, zones: DataFrame, settings: Pipeli
     """
     cal = with_calendar(kept, time_zone=settings.time_zone)
     placed = locate_zones(cal, zones, settings)
-    return join_users(placed, users).select(*SILVER_COLUMNS)
+    return join_users(placed, users, settings).select(*SILVER_COLUMNS)
 
 
 def build_silver(

@@ -6,8 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barriopulse.functions.bands import age_band
+from barriopulse.operators.joins import skew_safe_left_join
 from barriopulse.schemas import USER_ATTRIBUTES, USER_COLUMNS
-from barriopulse.settings import AGE_BAND_LIMITS
+from barriopulse.settings import AGE_BAND_LIMITS, PipelineSettings
 
 # Customer tiers as the export is meant to spell them (precomposed accents).
 KNOWN_TIERS = ("Premium", "Estándar", "Básico")
@@ -16,19 +17,23 @@ KNOWN_TIERS = ("Premium", "Estándar", "Básico")
 AGE_RANGE = (18, 75)
 
 
-def join_users(events: DataFrame, users: DataFrame) -> DataFrame:
+def join_users(events: DataFrame, users: DataFrame, settings: PipelineSettings = PipelineSettings()) -> DataFrame:
     """Left join on the exact ``user_id``: k matching user rows give k rows, none gives nulls.
 
-    The join strategy is left to Spark: a small export is broadcast by its
-    statistics, a large one is shuffle-joined and adaptive execution splits the
-    partition of a user who sends a large share of all pings.
+    A user export within the broadcast budget is broadcast; a larger one is
+    shuffle-joined with the pings of very active users spread over several
+    tasks (see ``barriopulse.operators.joins``).
     """
-    return events.join(users.select(*USER_COLUMNS), on="user_id", how="left")
+    return skew_safe_left_join(
+        events, users.select(*USER_COLUMNS), "user_id", settings.max_broadcast_rows, settings.salt_buckets
+    )
 
 
-def orphan_events(events: DataFrame, users: DataFrame) -> DataFrame:
+def orphan_events(events: DataFrame, users: DataFrame, settings: PipelineSettings = PipelineSettings()) -> DataFrame:
     """Events whose user id is on no user row; detected by key, not by a null attribute."""
-    return events.join(users.select("user_id").distinct(), on="user_id", how="left_anti")
+    known = users.select("user_id").distinct().withColumn("_known", F.lit(True))
+    joined = skew_safe_left_join(events, known, "user_id", settings.max_broadcast_rows, settings.salt_buckets)
+    return joined.filter(F.col("_known").isNull()).drop("_known")
 
 
 def with_age_band(users: DataFrame, limits=AGE_BAND_LIMITS, out: str = "age_band") -> DataFrame:
