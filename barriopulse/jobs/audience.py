@@ -124,3 +124,16 @@ def sample_events(spark: SparkSession, data_dir: str, fraction: float = 0.01, se
 def preview_rows(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
     cols = ["event_id", "latitude", "longitude", "barrio", "comuna", "nombre", "segmento"]
     return reports.preview_rows(inputs.silver(spark, data_dir), cols, k)
+
+
+def approx_unique_users_by_comuna_week(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct users per district and week (starting Monday), merged from per-day, per-zone sketches.
+
+    The daily zone sketches are what a Gold job would store; weekly district
+    figures come from unioning them, never from the raw pings again.
+    """
+    located = metrics.located(inputs.silver(spark, data_dir))
+    daily = sketches.unique_user_sketches(located)
+    monday = F.date_sub(F.col("fecha"), F.pmod(F.dayofweek("fecha") + 5, F.lit(7)).cast("int"))
+    weekly = sketches.merge_sketches(daily.withColumn("week_start", monday), ("week_start", "comuna"))
+    return sketches.estimate_users(weekly, ("week_start", "comuna"))

@@ -188,3 +188,20 @@ def test_calendar_example_from_text(spark):
 
     got = with_calendar(with_event_time(row)).first()
     assert (got["fecha"], got["hora_del_dia"], got["dia_semana"]) == (dt.date(2026, 8, 9), 1, "Sunday")
+
+
+def test_weekly_sketch_rollup_close_to_exact(spark, folder):
+    silver = inputs.silver(spark, folder).filter(F.col("barrio").isNotNull())
+    monday = F.date_sub(F.col("fecha"), F.pmod(F.dayofweek("fecha") + 5, F.lit(7)).cast("int"))
+    exact = {
+        (r["week_start"], r["comuna"]): (r["n"], r["u"])
+        for r in silver.groupBy(monday.alias("week_start"), "comuna")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_distinct("user_id").alias("u"))
+        .collect()
+    }
+    rows = audience.approx_unique_users_by_comuna_week(spark, folder).collect()
+    assert len(rows) == len(exact)
+    for r in rows:
+        n, u = exact[(r["week_start"], r["comuna"])]
+        assert r["total_eventos"] == n
+        assert abs(r["usuarios_est"] - u) <= 0.1 * u
