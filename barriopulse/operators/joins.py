@@ -31,7 +31,7 @@ def skew_safe_left_join(
     left: DataFrame,
     right: DataFrame,
     key: str,
-    max_broadcast_rows: int = 2_000_000,
+    max_broadcast_rows: int = 500_000,
     salt_buckets: int = 32,
     hot_share: float = 0.001,
 ) -> DataFrame:

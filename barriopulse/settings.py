@@ -37,7 +37,7 @@ class PipelineSettings:
     # Largest zone index (estimated bytes) that is broadcast to every task.
     max_broadcast_bytes: int = 64 * 1024 * 1024
     # Largest user export (rows) that is broadcast to every task.
-    max_broadcast_rows: int = 2_000_000
+    max_broadcast_rows: int = 500_000
     # Salt buckets used when a join side is too large to broadcast.
     salt_buckets: int = 16
     table_format: str = "parquet"

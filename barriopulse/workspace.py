@@ -13,20 +13,33 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+_LOCAL_ROOTS: dict[int, str] = {}
+
+
+def _context_dir(spark: SparkSession) -> str | None:
+    try:
+        return spark.sparkContext.getCheckpointDir()
+    except Exception:  # sessions without a SparkContext (Spark Connect)
+        return None
+
 
 def shared_root(spark: SparkSession) -> str:
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    sc = spark.sparkContext
-    if not root:
-        root = sc.getCheckpointDir()
+    root = spark.conf.get("spark.checkpoint.dir", None) or _context_dir(spark)
     if root:
         return root.rstrip("/")
-    master = sc.master or ""
+    if id(spark) in _LOCAL_ROOTS:
+        return _LOCAL_ROOTS[id(spark)]
+    master = spark.conf.get("spark.master", "") or ""
     if not master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder (e.g. on HDFS or an object store)")
     root = tempfile.mkdtemp(prefix="barriopulse-")
-    sc.setCheckpointDir(root)
-    return sc.getCheckpointDir().rstrip("/")
+    try:
+        spark.sparkContext.setCheckpointDir(root)
+        root = spark.sparkContext.getCheckpointDir() or root
+    except Exception:
+        pass
+    _LOCAL_ROOTS[id(spark)] = root.rstrip("/")
+    return _LOCAL_ROOTS[id(spark)]
 
 
 def new_run_folder(spark: SparkSession, label: str) -> str:
