@@ -157,3 +157,42 @@ def zone_profile(features: DataFrame, zones: DataFrame) -> DataFrame:
         "zone_names",
         "null_geometries",
     )
+
+
+# Reference SQL (DuckDB dialect, over a view named zone_features) for the map checks above.
+ZONE_GEOMETRY_CHECK_SQL = """
+WITH f AS (
+  SELECT feature_pos AS zone_order,
+         json_extract_string(feature, '$.properties.nombre') AS nombre,
+         json_extract_string(feature, '$.geometry.type') AS geometry_type,
+         CASE json_extract_string(feature, '$.geometry.type')
+           WHEN 'Polygon' THEN [CAST(json_extract(feature, '$.geometry.coordinates') AS DOUBLE[][][])]
+           WHEN 'MultiPolygon' THEN CAST(json_extract(feature, '$.geometry.coordinates') AS DOUBLE[][][][])
+         END AS parts
+  FROM zone_features
+), r AS (
+  SELECT *, flatten(parts) AS rings FROM f
+)
+SELECT zone_order, nombre, geometry_type,
+       CAST(coalesce(len(parts), 0) AS INTEGER) AS n_parts,
+       CAST(coalesce(len(rings), 0) AS INTEGER) AS n_rings,
+       CAST(coalesce(list_sum(list_transform(rings, lambda x: len(x))), 0) AS INTEGER) AS n_vertices,
+       CASE WHEN parts IS NULL THEN NULL
+            ELSE coalesce(list_bool_and(list_transform(rings, lambda x: len(x) >= 4 AND x[1] = x[len(x)])), true) END AS all_closed
+FROM r
+"""
+
+ZONE_PROFILE_SQL = """
+WITH keys AS (
+  SELECT DISTINCT unnest(json_keys(feature, '$.properties')) AS k FROM zone_features
+)
+SELECT CAST(count(*) AS BIGINT) AS n_features,
+       (SELECT string_agg(k, '|' ORDER BY k) FROM keys) AS property_names,
+       (SELECT string_agg(DISTINCT t, '|' ORDER BY t)
+          FROM (SELECT json_extract_string(feature, '$.geometry.type') AS t FROM zone_features) WHERE t IS NOT NULL)
+         AS geometry_types,
+       string_agg(json_extract_string(feature, '$.properties.nombre'), '|'
+                  ORDER BY json_extract_string(feature, '$.properties.nombre')) AS zone_names,
+       CAST(count(*) FILTER (WHERE json_extract_string(feature, '$.geometry.type') IS NULL) AS BIGINT) AS null_geometries
+FROM zone_features
+"""

@@ -81,3 +81,45 @@ def user_table_validation(users: DataFrame, limits=AGE_BAND_LIMITS, age_range=AG
 
 def attribute_columns() -> tuple[str, ...]:
     return USER_ATTRIBUTES
+
+
+# Reference SQL (DuckDB dialect, over a view named app_users) stating what the queries above return.
+AGE_BAND_SQL = """
+SELECT user_id, edad,
+       CASE WHEN edad IS NULL THEN NULL WHEN edad <= 30 THEN 'Joven' WHEN edad <= 55 THEN 'Adulto' ELSE 'Senior' END
+         AS age_band
+FROM app_users
+"""
+
+USER_COHORTS_SQL = """
+SELECT DISTINCT 'Premium' AS cohort, user_id FROM app_users WHERE segmento = 'Premium'
+UNION
+SELECT DISTINCT 'Joven' AS cohort, user_id FROM app_users WHERE rango_etario = 'Joven'
+"""
+
+USER_KEY_CONFLICTS_SQL = """
+WITH versions AS (
+  SELECT user_id, nombre, edad, rango_etario, genero, segmento, fecha_alta, provincia, count(*) AS copies
+  FROM app_users
+  GROUP BY ALL
+)
+SELECT user_id, CAST(sum(copies) AS BIGINT) AS n_rows, CAST(count(*) AS BIGINT) AS n_versions
+FROM versions
+GROUP BY user_id
+HAVING sum(copies) >= 2
+"""
+
+USER_TABLE_VALIDATION_SQL = """
+WITH flagged AS (
+  SELECT u.*,
+         CASE WHEN edad IS NULL THEN NULL WHEN edad <= 30 THEN 'Joven' WHEN edad <= 55 THEN 'Adulto' ELSE 'Senior' END AS band,
+         count(*) OVER (PARTITION BY user_id) AS n_same_id
+  FROM app_users u
+)
+SELECT 'null_edad' AS issue, CAST(count(*) FILTER (WHERE edad IS NULL) AS BIGINT) AS n_rows FROM flagged
+UNION ALL SELECT 'edad_out_of_range', CAST(count(*) FILTER (WHERE edad NOT BETWEEN 18 AND 75) AS BIGINT) FROM flagged
+UNION ALL SELECT 'band_mismatch', CAST(count(*) FILTER (WHERE edad IS NOT NULL AND rango_etario IS DISTINCT FROM band) AS BIGINT) FROM flagged
+UNION ALL SELECT 'unknown_segmento', CAST(count(*) FILTER (WHERE segmento NOT IN ('Premium', 'Estándar', 'Básico')) AS BIGINT) FROM flagged
+UNION ALL SELECT 'null_segmento', CAST(count(*) FILTER (WHERE segmento IS NULL) AS BIGINT) FROM flagged
+UNION ALL SELECT 'repeated_user_id', CAST(count(*) FILTER (WHERE n_same_id > 1) AS BIGINT) FROM flagged
+"""
