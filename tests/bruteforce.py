@@ -102,9 +102,13 @@ def dedup(valid: pd.DataFrame) -> pd.DataFrame:
 
 def zone_table(data_dir: str) -> pd.DataFrame:
     feats = load(data_dir, "zone_features").sort_values("feature_pos")
+    return zone_table_from_features([json.loads(t) for t in feats["feature"]], list(feats["feature_pos"]))
+
+
+def zone_table_from_features(features, positions=None) -> pd.DataFrame:
+    positions = positions if positions is not None else range(len(features))
     out = []
-    for pos, text in zip(feats["feature_pos"], feats["feature"]):
-        f = json.loads(text)
+    for pos, f in zip(positions, features):
         props = f.get("properties") or {}
         comuna = props.get("comuna")
         comuna = None if comuna is None else (comuna if isinstance(comuna, str) else json.dumps(comuna))
