@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barriopulse.operators.validation import ACCEPTED_SQL as _ACCEPTED
 from barriopulse.schemas import BRONZE_COLUMNS
 
 
@@ -29,3 +30,20 @@ def dedup_events(valid: DataFrame, key: str = "event_id") -> DataFrame:
     """
     cols = valid.columns
     return valid.withColumn("_keep", is_kept_copy(key, cols)).filter("_keep").drop("_keep")
+
+
+# Reference SQL (DuckDB dialect, over geo_messages): the copy each event id keeps.
+
+DEDUP_EVENTS_SQL = f"""
+SELECT event_id, user_id, "timestamp", latitude, longitude, device_type, app_version,
+       kafka_timestamp, event_ts, year, month, day, hour
+FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY event_id
+    ORDER BY kafka_timestamp ASC NULLS FIRST, user_id ASC NULLS FIRST, "timestamp" ASC NULLS FIRST,
+             latitude ASC NULLS FIRST, longitude ASC NULLS FIRST, device_type ASC NULLS FIRST,
+             app_version ASC NULLS FIRST
+  ) AS rn
+  FROM ({_ACCEPTED})
+) WHERE rn = 1
+"""

@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from barriopulse.operators.bronze import BRONZE_INGEST_SQL as _BRONZE
+from barriopulse.operators.dedup import DEDUP_EVENTS_SQL as _DEDUP
 from barriopulse.operators.dedup import is_kept_copy
+from barriopulse.operators.validation import ACCEPTED_SQL as _ACCEPTED
 from barriopulse.operators.validation import INSIDE, INVALID, OUTSIDE, status
 from barriopulse.schemas import BRONZE_COLUMNS, PAYLOAD_COLUMNS
 from barriopulse.settings import PipelineSettings
@@ -196,3 +199,70 @@ SELECT CAST(count(*) AS BIGINT) AS n_features,
        CAST(count(*) FILTER (WHERE json_extract_string(feature, '$.geometry.type') IS NULL) AS BIGINT) AS null_geometries
 FROM zone_features
 """
+
+
+# Reference SQL (DuckDB dialect, over geo_messages) for the Bronze reports above.
+BRONZE_PARTITION_COUNTS_SQL = f"SELECT year, month, day, hour, CAST(count(*) AS BIGINT) AS n_rows FROM ({_BRONZE}) GROUP BY ALL"
+
+LATEST_EVENTS_SQL = f"""
+SELECT event_id, user_id, "timestamp" FROM ({_BRONZE})
+ORDER BY "timestamp" DESC NULLS LAST, event_id ASC NULLS LAST, user_id ASC NULLS LAST
+LIMIT 20
+"""
+
+DUPLICATE_EVENTS_REPORT_SQL = f"""
+SELECT event_id,
+       CAST(count(*) AS BIGINT) AS copies,
+       CAST(count(DISTINCT struct_pack(event_id, user_id, "timestamp", latitude, longitude, device_type, app_version))
+            AS BIGINT) AS distinct_payloads,
+       min(kafka_timestamp) AS first_arrival,
+       max(kafka_timestamp) AS last_arrival
+FROM ({_BRONZE})
+WHERE event_id IS NOT NULL
+GROUP BY event_id
+HAVING count(*) >= 2
+"""
+
+UNPARSEABLE_TIME_EVENTS_SQL = f'SELECT event_id, "timestamp" FROM ({_DEDUP}) WHERE "timestamp" IS NOT NULL AND event_ts IS NULL'
+
+LATE_ARRIVALS_SQL = f"""
+SELECT event_id, event_ts, kafka_timestamp, (epoch_us(kafka_timestamp) - epoch_us(event_ts)) / 1000000.0 AS lag_seconds
+FROM ({_DEDUP})
+WHERE event_ts IS NOT NULL AND (epoch_us(kafka_timestamp) - epoch_us(event_ts)) / 1000000.0 > 3600
+"""
+
+FUTURE_EVENTS_SQL = f"""
+SELECT event_id, user_id, event_ts, kafka_timestamp, (epoch_us(event_ts) - epoch_us(kafka_timestamp)) / 1000000.0 AS lead_seconds
+FROM ({_DEDUP})
+WHERE event_ts IS NOT NULL AND (epoch_us(event_ts) - epoch_us(kafka_timestamp)) / 1000000.0 > 3600
+"""
+
+QUALITY_BY_HOUR_SQL = f"""
+WITH kept AS (
+  SELECT *, row_number() OVER (
+    PARTITION BY event_id
+    ORDER BY kafka_timestamp ASC NULLS FIRST, user_id ASC NULLS FIRST, "timestamp" ASC NULLS FIRST,
+             latitude ASC NULLS FIRST, longitude ASC NULLS FIRST, device_type ASC NULLS FIRST,
+             app_version ASC NULLS FIRST
+  ) AS rn
+  FROM ({_ACCEPTED})
+), labelled AS (
+  SELECT kafka_timestamp, CASE WHEN rn = 1 THEN 'kept' ELSE 'duplicate' END AS st FROM kept
+  UNION ALL
+  SELECT kafka_timestamp,
+         CASE WHEN event_id IS NULL OR user_id IS NULL OR "timestamp" IS NULL OR latitude IS NULL OR longitude IS NULL
+              THEN 'invalid' ELSE 'outside' END
+  FROM ({_BRONZE}) b
+  WHERE NOT (event_id IS NOT NULL AND user_id IS NOT NULL AND "timestamp" IS NOT NULL AND latitude IS NOT NULL
+             AND longitude IS NOT NULL
+             AND coalesce(latitude BETWEEN -34.70 AND -34.53 AND longitude BETWEEN -58.53 AND -58.35, false))
+)
+SELECT to_timestamp((epoch_us(kafka_timestamp) // 3600000000) * 3600) AS hour_start,
+       CAST(count(*) AS BIGINT) AS rows_read,
+       CAST(count(*) FILTER (WHERE st = 'invalid') AS BIGINT) AS invalid,
+       CAST(count(*) FILTER (WHERE st = 'outside') AS BIGINT) AS outside,
+       CAST(count(*) FILTER (WHERE st = 'duplicate') AS BIGINT) AS duplicate,
+       CAST(count(*) FILTER (WHERE st = 'kept') AS BIGINT) AS kept
+FROM labelled
+GROUP BY 1
+"""

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from barriopulse.functions.bands import age_band
+from barriopulse.operators.dedup import DEDUP_EVENTS_SQL as _DEDUP
 from barriopulse.operators.joins import skew_safe_left_join
 from barriopulse.schemas import USER_ATTRIBUTES, USER_COLUMNS
 from barriopulse.settings import AGE_BAND_LIMITS, PipelineSettings
@@ -123,3 +124,13 @@ UNION ALL SELECT 'unknown_segmento', CAST(count(*) FILTER (WHERE segmento NOT IN
 UNION ALL SELECT 'null_segmento', CAST(count(*) FILTER (WHERE segmento IS NULL) AS BIGINT) FROM flagged
 UNION ALL SELECT 'repeated_user_id', CAST(count(*) FILTER (WHERE n_same_id > 1) AS BIGINT) FROM flagged
 """
+
+JOIN_USERS_SQL = f"""
+SELECT e.event_id, e.user_id, u.nombre, u.edad, u.rango_etario, u.genero, u.segmento, u.fecha_alta, u.provincia
+FROM ({_DEDUP}) e LEFT JOIN app_users u ON e.user_id = u.user_id
+"""
+
+ORPHAN_EVENTS_SQL = f"""
+SELECT e.event_id, e.user_id FROM ({_DEDUP}) e
+WHERE NOT EXISTS (SELECT 1 FROM app_users u WHERE u.user_id = e.user_id)
+"""

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from barriopulse.operators.bronze import BRONZE_INGEST_SQL as _BRONZE
 from barriopulse.schemas import PAYLOAD_COLUMNS
 from barriopulse.settings import CITY_LAT_RANGE, CITY_LON_RANGE, REQUIRED_FIELDS
 
@@ -69,3 +70,35 @@ def reject_reasons(bronze: DataFrame, fields=REQUIRED_FIELDS, lat_range=CITY_LAT
         .groupBy("reason")
         .agg(F.count(F.lit(1)).alias("n_rows"))
     )
+
+
+# Reference SQL (DuckDB dialect, over geo_messages) for the two checks, built on the Bronze rows.
+
+_REQUIRED_SQL = (
+    "(event_id IS NOT NULL AND user_id IS NOT NULL AND \"timestamp\" IS NOT NULL "
+    "AND latitude IS NOT NULL AND longitude IS NOT NULL)"
+)
+_IN_BOX_SQL = "coalesce(latitude BETWEEN -34.70 AND -34.53 AND longitude BETWEEN -58.53 AND -58.35, false)"
+
+SPLIT_REQUIRED_SQL = f"SELECT *, {_REQUIRED_SQL} AS passes FROM ({_BRONZE})"
+
+SPLIT_BBOX_SQL = f"SELECT *, {_IN_BOX_SQL} AS inside FROM ({_BRONZE}) WHERE {_REQUIRED_SQL}"
+
+ACCEPTED_SQL = f"SELECT * FROM ({_BRONZE}) WHERE {_REQUIRED_SQL} AND {_IN_BOX_SQL}"
+
+REJECT_REASONS_SQL = f"""
+SELECT reason, CAST(count(*) AS BIGINT) AS n_rows FROM (
+  SELECT CASE
+    WHEN event_id IS NULL AND user_id IS NULL AND "timestamp" IS NULL AND latitude IS NULL AND longitude IS NULL
+         AND device_type IS NULL AND app_version IS NULL THEN 'unreadable_payload'
+    WHEN event_id IS NULL THEN 'missing_event_id'
+    WHEN user_id IS NULL THEN 'missing_user_id'
+    WHEN "timestamp" IS NULL THEN 'missing_timestamp'
+    WHEN latitude IS NULL THEN 'missing_latitude'
+    WHEN longitude IS NULL THEN 'missing_longitude'
+    WHEN NOT {_IN_BOX_SQL} THEN 'outside_box'
+  END AS reason
+  FROM ({_BRONZE})
+) WHERE reason IS NOT NULL
+GROUP BY reason
+"""
