@@ -137,3 +137,33 @@ def approx_unique_users_by_comuna_week(spark: SparkSession, data_dir: str) -> Da
     monday = F.date_sub(F.col("fecha"), F.pmod(F.dayofweek("fecha") + 5, F.lit(7)).cast("int"))
     weekly = sketches.merge_sketches(daily.withColumn("week_start", monday), ("week_start", "comuna"))
     return sketches.estimate_users(weekly, ("week_start", "comuna"))
+
+
+# Reference SQL (DuckDB dialect, over the three input tables) for the rankings above.
+def _ranked_sql(source: str, order: str, columns: str, k: int) -> str:
+    return f"""
+SELECT CAST(rank AS INTEGER) AS rank, {columns} FROM (
+  SELECT *, row_number() OVER (ORDER BY {order}) AS rank FROM ({source})
+) WHERE rank <= {k}
+"""
+
+
+TOP_BARRIO_DAYS_SQL = _ranked_sql(
+    metrics.METRICS_BY_BARRIO_SQL,
+    "total_eventos DESC, fecha ASC NULLS LAST, barrio ASC NULLS LAST, comuna ASC NULLS LAST",
+    "fecha, barrio, comuna, total_eventos, usuarios_unicos",
+    10,
+)
+TOP_SEGMENT_HOURS_SQL = _ranked_sql(
+    metrics.METRICS_BY_SEGMENT_HOUR_SQL,
+    "total_eventos DESC, segmento ASC NULLS LAST, hora_del_dia ASC NULLS LAST, barrio ASC NULLS LAST",
+    "segmento, hora_del_dia, barrio, total_eventos",
+    10,
+)
+TOP_AGE_WEEKDAYS_SQL = _ranked_sql(
+    metrics.METRICS_BY_AGE_WEEKDAY_SQL,
+    "total_eventos DESC, rango_etario ASC NULLS LAST, dia_semana ASC NULLS LAST, barrio ASC NULLS LAST",
+    "rango_etario, dia_semana, barrio, total_eventos",
+    10,
+)
+TOP_ZONES_SQL = _ranked_sql(metrics.ZONE_DISTRIBUTION_SQL, '"count" DESC, barrio ASC NULLS LAST', 'barrio, "count"', 20)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from barriopulse.functions.timefields import local_date, local_hour, weekday_name
 from barriopulse.operators.dedup import dedup_events
-from barriopulse.operators.spatial import locate_zones
+from barriopulse.operators.spatial import ZONE_HITS_SQL, locate_zones
 from barriopulse.operators.users import join_users
 from barriopulse.operators.validation import has_required, in_box
 from barriopulse.schemas import SILVER_COLUMNS
@@ -52,3 +52,17 @@ def silver_report(silver: DataFrame, users: DataFrame) -> DataFrame:
         F.count_if(F.col("_known").isNull()).alias("unknown_user_events"),
         F.count_if(F.col("barrio").isNull()).alias("unlocated_events"),
     )
+
+
+# Reference SQL (DuckDB dialect, over geo_messages, app_users and zone_features): the Silver rows.
+SILVER_SQL = f"""
+SELECT h.user_id, h.event_id, h."timestamp", h.latitude, h.longitude, h.device_type, h.app_version,
+       h.kafka_timestamp, h.event_ts, h.year, h.month, h.day, h.hour,
+       CAST(h.event_ts AT TIME ZONE 'UTC' AS DATE) AS fecha,
+       CAST(hour(h.event_ts AT TIME ZONE 'UTC') AS INTEGER) AS hora_del_dia,
+       dayname(h.event_ts AT TIME ZONE 'UTC') AS dia_semana,
+       u.nombre, u.edad, u.rango_etario, u.genero, u.segmento, u.fecha_alta, u.provincia,
+       h.barrio, h.comuna
+FROM ({ZONE_HITS_SQL}) h
+LEFT JOIN app_users u ON h.user_id = u.user_id
+"""

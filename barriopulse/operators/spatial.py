@@ -32,6 +32,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barriopulse.functions.geometry import on_boundary, polygon_edges, strictly_inside
+from barriopulse.operators.dedup import DEDUP_EVENTS_SQL as _DEDUP
 from barriopulse.settings import PipelineSettings
 
 _CANDIDATES = "_zone_candidates"
@@ -201,3 +202,68 @@ def zone_hits(
             "barrio": F.get(containing, 0)["nombre"],
         }
     ).drop(_CANDIDATES)
+
+
+# Reference SQL (DuckDB dialect, over geo_messages and zone_features): every deduplicated point is
+# range-joined to the edges whose latitude span holds it, and the same exact even-odd and on-edge
+# tests decide strict containment per polygon part; the smallest containing position wins.
+
+ZONE_HITS_SQL = f"""
+WITH zones AS (
+  SELECT feature_pos AS zone_order,
+         json_extract_string(feature, '$.properties.nombre') AS nombre,
+         json_extract_string(feature, '$.properties.comuna') AS comuna,
+         CASE json_extract_string(feature, '$.geometry.type')
+           WHEN 'Polygon' THEN [CAST(json_extract(feature, '$.geometry.coordinates') AS DOUBLE[][][])]
+           WHEN 'MultiPolygon' THEN CAST(json_extract(feature, '$.geometry.coordinates') AS DOUBLE[][][][])
+         END AS parts
+  FROM zone_features
+), parts AS (
+  SELECT zone_order, unnest(range(1, len(parts) + 1)) AS part, parts FROM zones WHERE parts IS NOT NULL
+), rings AS (
+  SELECT zone_order, part, unnest(parts[part]) AS r FROM parts
+), edges AS (
+  SELECT zone_order, part,
+         unnest(list_transform(range(1, len(r) + 1), lambda i: {{
+           'x1': r[i][1], 'y1': r[i][2], 'x2': r[(i % len(r)) + 1][1], 'y2': r[(i % len(r)) + 1][2]}})) AS e
+  FROM rings WHERE len(r) >= 2
+), flat AS (
+  SELECT zone_order, part, e.x1 AS x1, e.y1 AS y1, e.x2 AS x2, e.y2 AS y2,
+         least(e.y1, e.y2) AS ylo, greatest(e.y1, e.y2) AS yhi
+  FROM edges
+), pts AS (
+  SELECT event_id, longitude AS x, latitude AS y FROM ({_DEDUP})
+), tested AS (
+  SELECT p.event_id, f.zone_order, f.part,
+         sum(CASE WHEN ((f.y1 > p.y) <> (f.y2 > p.y))
+                   AND (((f.x2 - f.x1) * (p.y - f.y1) - (p.x - f.x1) * (f.y2 - f.y1) > 0) = (f.y2 > f.y1))
+                  THEN 1 ELSE 0 END) AS crossings,
+         bool_or((f.x2 - f.x1) * (p.y - f.y1) - (p.x - f.x1) * (f.y2 - f.y1) = 0
+                 AND p.x BETWEEN least(f.x1, f.x2) AND greatest(f.x1, f.x2)) AS on_edge
+  FROM pts p JOIN flat f ON p.y BETWEEN f.ylo AND f.yhi
+  GROUP BY ALL
+), per_zone AS (
+  SELECT event_id, zone_order, bool_or(crossings % 2 = 1 AND NOT on_edge) AS inside, bool_or(on_edge) AS touching
+  FROM tested GROUP BY ALL
+), summary AS (
+  SELECT event_id,
+         min(zone_order) FILTER (WHERE inside) AS zone_order,
+         CAST(count(*) FILTER (WHERE inside) AS BIGINT) AS n_zones,
+         string_agg(CAST(zone_order AS VARCHAR), '|' ORDER BY zone_order) FILTER (WHERE inside) AS zone_orders,
+         CAST(count(*) FILTER (WHERE touching) AS BIGINT) AS zones_touching
+  FROM per_zone GROUP BY event_id
+)
+SELECT d.*, s.zone_order, coalesce(s.n_zones, 0) AS n_zones, s.zone_orders, coalesce(s.zones_touching, 0) AS zones_touching,
+       z.nombre AS barrio, z.comuna AS comuna
+FROM ({_DEDUP}) d
+LEFT JOIN summary s ON d.event_id = s.event_id
+LEFT JOIN zones z ON z.zone_order = s.zone_order
+"""
+
+LOCATE_BARRIO_SQL = f"SELECT event_id, latitude, longitude, zone_order, barrio FROM ({ZONE_HITS_SQL})"
+
+LOCATE_COMUNA_SQL = f"SELECT event_id, barrio, comuna FROM ({ZONE_HITS_SQL})"
+
+BOUNDARY_EVENTS_SQL = f"SELECT event_id, latitude, longitude, zones_touching, barrio FROM ({ZONE_HITS_SQL}) WHERE zones_touching > 0"
+
+OVERLAP_EVENTS_SQL = f"SELECT event_id, n_zones, zone_orders, barrio FROM ({ZONE_HITS_SQL}) WHERE n_zones >= 2"
