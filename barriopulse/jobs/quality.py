@@ -6,6 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barriopulse.jobs import inputs
+from barriopulse.operators import bronze as bronze_ops
+from barriopulse.operators import silver as silver_ops
+from barriopulse.operators import validation
 from barriopulse.operators import reports
 from barriopulse.operators.silver import build_silver
 from barriopulse.operators.validation import has_required, in_box, reject_reasons as reasons
@@ -73,3 +76,35 @@ def quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         sv["orphans"].alias("orphans"),
         sv["unlocated"].alias("unlocated"),
     )
+
+
+# Reference SQL (DuckDB dialect, over the three input tables) for the one-row funnel.
+QUALITY_FUNNEL_SQL = f"""
+WITH b AS ({bronze_ops.BRONZE_INGEST_SQL}),
+s AS ({silver_ops.SILVER_SQL}),
+c AS (
+  SELECT count(*) AS rows_read,
+         count(*) FILTER (WHERE {validation.REQUIRED_SQL}) AS valid,
+         count(*) FILTER (WHERE NOT {validation.REQUIRED_SQL}) AS invalid,
+         count(*) FILTER (WHERE {validation.REQUIRED_SQL} AND {validation.IN_BOX_SQL}) AS inside,
+         count(*) FILTER (WHERE {validation.REQUIRED_SQL} AND NOT {validation.IN_BOX_SQL}) AS outside
+  FROM b
+)
+SELECT CAST(rows_read AS BIGINT) AS rows_read, CAST(valid AS BIGINT) AS valid, CAST(invalid AS BIGINT) AS invalid,
+       CAST(inside AS BIGINT) AS inside, CAST(outside AS BIGINT) AS outside,
+       CAST((SELECT count(DISTINCT event_id) FROM s) AS BIGINT) AS deduplicated,
+       CAST(inside - (SELECT count(DISTINCT event_id) FROM s) AS BIGINT) AS duplicates_removed,
+       CAST((SELECT count(*) FROM app_users) AS BIGINT) AS users_loaded,
+       CAST((SELECT count(*) FROM s) AS BIGINT) AS silver_rows,
+       CAST((SELECT count(*) FROM s WHERE user_id NOT IN (SELECT user_id FROM app_users)) AS BIGINT) AS orphans,
+       CAST((SELECT count(*) FROM s WHERE barrio IS NULL) AS BIGINT) AS unlocated
+FROM c
+"""
+
+STREAM_COUNTERS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS rows_read,
+       CAST(count(*) FILTER (WHERE NOT {validation.REQUIRED_SQL}) AS BIGINT) AS invalid,
+       CAST(count(*) FILTER (WHERE {validation.REQUIRED_SQL} AND NOT {validation.IN_BOX_SQL}) AS BIGINT) AS outside,
+       CAST(count(*) FILTER (WHERE {validation.REQUIRED_SQL} AND {validation.IN_BOX_SQL}) AS BIGINT) AS inside
+FROM ({bronze_ops.BRONZE_INGEST_SQL})
+"""

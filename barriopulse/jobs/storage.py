@@ -15,6 +15,9 @@ from pyspark.sql import types as T
 
 from barriopulse.functions.payload import encoded_payload
 from barriopulse.jobs import inputs
+from barriopulse.operators import bronze as bronze_ops
+from barriopulse.operators import metrics, rules, validation
+from barriopulse.operators import silver as silver_ops
 from barriopulse.operators.validation import has_required, in_box
 from barriopulse.plans import backfill as backfill_plan
 from barriopulse.plans import layers
@@ -103,11 +106,11 @@ def sink_gold_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     paths = _paths(spark, "gold-overwrite")
     silver = inputs.silver(spark, data_dir)
     staging = paths.table("metrics_staging")
-    sinks.replace_table(layers.metrics.metrics_by_barrio(silver), staging, (), S.table_format)
-    metrics = read_table(spark, staging, METRICS_BY_BARRIO_SCHEMA, S.table_format)
+    sinks.replace_table(metrics.metrics_by_barrio(silver), staging, (), S.table_format)
+    stored = read_table(spark, staging, METRICS_BY_BARRIO_SCHEMA, S.table_format)
     target = paths.table("metrics_by_barrio")
-    sinks.replace_table(metrics, target, ("fecha",), S.table_format)
-    sinks.replace_table(metrics.filter(F.col("fecha") >= F.lit(SPLIT_DATE)), target, ("fecha",), S.table_format)
+    sinks.replace_table(stored, target, ("fecha",), S.table_format)
+    sinks.replace_table(stored.filter(F.col("fecha") >= F.lit(SPLIT_DATE)), target, ("fecha",), S.table_format)
     return read_table(spark, target, METRICS_BY_BARRIO_SCHEMA, S.table_format)
 
 
@@ -167,3 +170,53 @@ def backfill_date_range(spark: SparkSession, data_dir: str, first: str = "2026-0
     out = layers.read_layer(spark, paths, "metrics_by_barrio", S)
     return out.filter(F.col("fecha").between(F.lit(lo), F.lit(hi)))
 
+
+
+# Reference SQL (DuckDB dialect, over the three input tables) of what the round trips above read back.
+SCAN_TOPIC_SQL = 'SELECT topic, "partition", "offset", value, "timestamp" FROM geo_messages'
+
+STORED_BRONZE_SQL = bronze_ops.BRONZE_INGEST_SQL
+
+STORED_SILVER_SQL = silver_ops.SILVER_SQL
+
+STORED_USERS_SQL = "SELECT user_id, nombre, edad, rango_etario, genero, segmento, fecha_alta, provincia FROM app_users"
+
+GOLD_AFTER_OVERWRITE_SQL = f"SELECT * FROM ({metrics.METRICS_BY_BARRIO_SQL}) WHERE fecha >= DATE '2026-08-17'"
+
+BACKFILLED_METRICS_SQL = f"SELECT * FROM ({metrics.METRICS_BY_BARRIO_SQL}) WHERE fecha BETWEEN DATE '2026-08-10' AND DATE '2026-08-16'"
+
+QUARANTINE_SQL = f"""
+SELECT 'rejected_schema' AS reject_table, * FROM ({bronze_ops.BRONZE_INGEST_SQL}) WHERE NOT {validation.REQUIRED_SQL}
+UNION ALL
+SELECT 'rejected_geo', * FROM ({bronze_ops.BRONZE_INGEST_SQL})
+WHERE {validation.REQUIRED_SQL} AND NOT {validation.IN_BOX_SQL}
+"""
+
+LAYER_COUNTS_SQL = f"""
+SELECT 'rejected_schema' AS table_name, CAST(count(*) AS BIGINT) AS n_rows
+  FROM ({bronze_ops.BRONZE_INGEST_SQL}) WHERE NOT {validation.REQUIRED_SQL}
+UNION ALL SELECT 'rejected_geo', CAST(count(*) AS BIGINT) FROM ({validation.SPLIT_BBOX_SQL}) WHERE NOT inside
+UNION ALL SELECT 'geo_events_enriched', CAST(count(*) AS BIGINT) FROM ({silver_ops.SILVER_SQL})
+UNION ALL SELECT 'metrics_by_barrio', CAST(count(*) AS BIGINT) FROM ({metrics.METRICS_BY_BARRIO_SQL})
+UNION ALL SELECT 'metrics_by_segment_hour', CAST(count(*) AS BIGINT) FROM ({metrics.METRICS_BY_SEGMENT_HOUR_SQL})
+UNION ALL SELECT 'metrics_by_age_weekday', CAST(count(*) AS BIGINT) FROM ({metrics.METRICS_BY_AGE_WEEKDAY_SQL})
+UNION ALL SELECT 'campaign_recommendations', CAST(count(*) AS BIGINT) FROM ({rules.CAMPAIGN_RECOMMENDATIONS_SQL})
+"""
+
+_LISTS = {name: ",".join(f.name for f in schema.fields) for name, schema in layers.TABLE_SCHEMAS.items()}
+
+TABLE_SUMMARY_SQL = f"""
+SELECT 'geo_messages' AS table_name, CAST(count(*) AS BIGINT) AS n_rows,
+       'partition,offset,timestamp,timestampType,topic,key,value' AS column_list FROM geo_messages
+UNION ALL SELECT 'geo_events', CAST(count(*) AS BIGINT), '{_LISTS["geo_events"]}' FROM geo_messages
+UNION ALL SELECT table_name, n_rows, CASE table_name
+    WHEN 'rejected_schema' THEN '{_LISTS["rejected_schema"]}'
+    WHEN 'rejected_geo' THEN '{_LISTS["rejected_geo"]}'
+    WHEN 'geo_events_enriched' THEN '{_LISTS["geo_events_enriched"]}'
+    WHEN 'metrics_by_barrio' THEN '{_LISTS["metrics_by_barrio"]}'
+    WHEN 'metrics_by_segment_hour' THEN '{_LISTS["metrics_by_segment_hour"]}'
+    WHEN 'metrics_by_age_weekday' THEN '{_LISTS["metrics_by_age_weekday"]}'
+    WHEN 'campaign_recommendations' THEN '{_LISTS["campaign_recommendations"]}'
+  END
+FROM ({LAYER_COUNTS_SQL})
+"""

@@ -74,17 +74,17 @@ def reject_reasons(bronze: DataFrame, fields=REQUIRED_FIELDS, lat_range=CITY_LAT
 
 # Reference SQL (DuckDB dialect, over geo_messages) for the two checks, built on the Bronze rows.
 
-_REQUIRED_SQL = (
+REQUIRED_SQL = (
     "(event_id IS NOT NULL AND user_id IS NOT NULL AND \"timestamp\" IS NOT NULL "
     "AND latitude IS NOT NULL AND longitude IS NOT NULL)"
 )
-_IN_BOX_SQL = "coalesce(latitude BETWEEN -34.70 AND -34.53 AND longitude BETWEEN -58.53 AND -58.35, false)"
+IN_BOX_SQL = "coalesce(latitude BETWEEN -34.70 AND -34.53 AND longitude BETWEEN -58.53 AND -58.35, false)"
 
-SPLIT_REQUIRED_SQL = f"SELECT *, {_REQUIRED_SQL} AS passes FROM ({_BRONZE})"
+SPLIT_REQUIRED_SQL = f"SELECT *, {REQUIRED_SQL} AS passes FROM ({_BRONZE})"
 
-SPLIT_BBOX_SQL = f"SELECT *, {_IN_BOX_SQL} AS inside FROM ({_BRONZE}) WHERE {_REQUIRED_SQL}"
+SPLIT_BBOX_SQL = f"SELECT *, {IN_BOX_SQL} AS inside FROM ({_BRONZE}) WHERE {REQUIRED_SQL}"
 
-ACCEPTED_SQL = f"SELECT * FROM ({_BRONZE}) WHERE {_REQUIRED_SQL} AND {_IN_BOX_SQL}"
+ACCEPTED_SQL = f"SELECT * FROM ({_BRONZE}) WHERE {REQUIRED_SQL} AND {IN_BOX_SQL}"
 
 REJECT_REASONS_SQL = f"""
 SELECT reason, CAST(count(*) AS BIGINT) AS n_rows FROM (
@@ -96,7 +96,7 @@ SELECT reason, CAST(count(*) AS BIGINT) AS n_rows FROM (
     WHEN "timestamp" IS NULL THEN 'missing_timestamp'
     WHEN latitude IS NULL THEN 'missing_latitude'
     WHEN longitude IS NULL THEN 'missing_longitude'
-    WHEN NOT {_IN_BOX_SQL} THEN 'outside_box'
+    WHEN NOT {IN_BOX_SQL} THEN 'outside_box'
   END AS reason
   FROM ({_BRONZE})
 ) WHERE reason IS NOT NULL
