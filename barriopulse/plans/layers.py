@@ -150,7 +150,7 @@ REFRESHED_TABLES = ("rejected_schema", "rejected_geo", "geo_events_enriched") +
 
 
 def table_counts(spark: SparkSession, paths: LayerPaths, names=REFRESHED_TABLES, settings: PipelineSettings = PipelineSettings()) -> DataFrame:
-    """(table_name, n_rows) of stored tables, counted on the driver from file metadata."""
+    """(table_name, n_rows) of stored tables; each count is a small Spark job over file footers."""
     rows = [(name, read_layer(spark, paths, name, settings).count()) for name in names]
     return spark.createDataFrame(rows, "table_name string, n_rows bigint")
 
