@@ -57,3 +57,16 @@ def test_unknown_users_stay_in_silver_with_null_attributes(spark, small_dir):
     orphans = silver.join(users, "user_id", "left_anti")
     assert orphans.count() > 0
     assert orphans.filter(F.col("nombre").isNotNull() | F.col("segmento").isNotNull()).count() == 0
+
+
+def test_geojson_file_reads_like_feature_rows(spark, small_dir, tmp_path):
+    import json
+
+    from barriopulse.sources.zones import read_zones_geojson
+
+    feats = bf.load(small_dir, "zone_features").sort_values("feature_pos")
+    path = tmp_path / "zones.geojson"
+    path.write_text(json.dumps({"type": "FeatureCollection", "features": [json.loads(f) for f in feats["feature"]]}))
+    from_file = spark_rows(read_zones_geojson(spark, str(path)).drop("geometry"))
+    from_rows = spark_rows(steps.scan_zones_geojson(spark, small_dir).drop("geometry"))
+    assert bag_diff(from_file, from_rows, list(from_rows.columns)).empty
