@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from barriopulse.operators.bronze import BRONZE_INGEST_SQL as _BRONZE
 from barriopulse.operators.dedup import DEDUP_EVENTS_SQL as _DEDUP
-from barriopulse.operators.dedup import is_kept_copy
+from barriopulse.operators.dedup import dedup_events
 from barriopulse.operators.validation import ACCEPTED_SQL as _ACCEPTED
 from barriopulse.operators.validation import INSIDE, INVALID, OUTSIDE, status
-from barriopulse.schemas import BRONZE_COLUMNS, PAYLOAD_COLUMNS
+from barriopulse.schemas import PAYLOAD_COLUMNS
 from barriopulse.settings import PipelineSettings
 
 _MICROS_PER_HOUR = 3_600_000_000
@@ -50,27 +50,33 @@ def utc_hour_start(ts: Column | str) -> Column:
     return F.timestamp_micros(F.floor(micros / F.lit(_MICROS_PER_HOUR)) * F.lit(_MICROS_PER_HOUR))
 
 
-def with_arrival_status(bronze: DataFrame, settings: PipelineSettings = PipelineSettings()) -> DataFrame:
-    """Label every Bronze row invalid, outside, kept (the copy dedup keeps) or duplicate.
+def quality_by_hour(bronze: DataFrame, settings: PipelineSettings = PipelineSettings()) -> DataFrame:
+    """Validation outcome of every Bronze row per UTC hour of broker arrival.
 
-    Only rows passing both checks are ranked per event id; rejected rows, which
-    may share a null id, never enter that window.
+    Only partial aggregates are shuffled: status counts per hour, and per hour
+    the copies that deduplication keeps (whose window limits each event id to
+    one row per task before its shuffle). Duplicates are the accepted rows of
+    an hour minus its kept copies, so no event id, however often repeated, is
+    ever gathered in one task.
     """
-    tagged = bronze.withColumn("_status", status(settings.required_fields, settings.lat_range, settings.lon_range))
-    passing = tagged.filter(F.col("_status") == INSIDE)
-    ranked = passing.withColumn("_status", F.when(is_kept_copy("event_id", BRONZE_COLUMNS), "kept").otherwise("duplicate"))
-    return tagged.filter(F.col("_status") != INSIDE).unionByName(ranked)
-
-
-def quality_by_hour(bronze: DataFrame, settings: PipelineSettings = PipelineSettings()) -> DataFrame:
-    labelled = with_arrival_status(bronze, settings).withColumn("hour_start", utc_hour_start("kafka_timestamp"))
-    s = F.col("_status")
-    return labelled.groupBy("hour_start").agg(
+    st = status(settings.required_fields, settings.lat_range, settings.lon_range)
+    hour = utc_hour_start("kafka_timestamp").alias("hour_start")
+    counts = bronze.groupBy(hour).agg(
         F.count(F.lit(1)).alias("rows_read"),
-        F.count_if(s == INVALID).alias("invalid"),
-        F.count_if(s == OUTSIDE).alias("outside"),
-        F.count_if(s == "duplicate").alias("duplicate"),
-        F.count_if(s == "kept").alias("kept"),
+        F.count_if(st == INVALID).alias("invalid"),
+        F.count_if(st == OUTSIDE).alias("outside"),
+        F.count_if(st == INSIDE).alias("_accepted"),
+    )
+    accepted = bronze.filter(st == INSIDE)
+    kept = dedup_events(accepted).groupBy(hour).agg(F.count(F.lit(1)).alias("_kept"))
+    kept_n = F.coalesce(F.col("_kept"), F.lit(0))
+    return counts.join(kept, "hour_start", "left").select(
+        "hour_start",
+        "rows_read",
+        "invalid",
+        "outside",
+        (F.col("_accepted") - kept_n).alias("duplicate"),
+        kept_n.alias("kept"),
     )
 
 
