@@ -163,7 +163,11 @@ def refresh_layers(
     settings: PipelineSettings = PipelineSettings(),
     bronze: DataFrame | None = None,
 ) -> DataFrame:
-    """Rebuild rejects, Silver and Gold from the stored Bronze table; report each table's rows."""
+    """Rebuild rejects, Silver and Gold from the stored Bronze table; report each table's rows.
+
+    Counts are read back from the stored tables (Parquet footers) rather than observed during the
+    writes: observed metrics are accumulators, which a stage re-run after a lost executor can inflate.
+    """
     refresh_silver(spark, paths, users, zones, settings, bronze)
     refresh_gold(spark, paths, settings)
     return table_counts(spark, paths, settings=settings)
