@@ -41,8 +41,12 @@ def zone_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inactive_users(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Registered users with no Silver row: a re-engagement audience."""
-    active = inputs.silver(spark, data_dir).select("user_id")
+    """Registered users with no Silver row: a re-engagement audience.
+
+    Active ids are made distinct first (a partially aggregated shuffle), so a user with a large
+    share of all pings becomes one row before the anti join.
+    """
+    active = inputs.silver(spark, data_dir).select("user_id").distinct()
     registered = inputs.users(spark, data_dir).select("user_id").distinct()
     return registered.join(active, "user_id", "left_anti")
 
