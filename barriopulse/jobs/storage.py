@@ -24,7 +24,7 @@ from barriopulse.plans import layers
 from barriopulse.schemas import BRONZE_COLUMNS, BRONZE_SCHEMA, METRICS_BY_BARRIO_SCHEMA, SILVER_SCHEMA
 from barriopulse.sources import sinks
 from barriopulse.sources.tables import read_bronze, read_table
-from barriopulse.sources.topic import read_topic
+from barriopulse.sources.topic import TopicSource, publish, read_topic
 from barriopulse.sources.users import read_users_csv, write_users_csv
 from barriopulse.workspace import new_run_folder
 
@@ -116,12 +116,12 @@ def sink_gold_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode deduplicated pings as JSON messages into a message-file drop and read them back."""
-    target = new_run_folder(spark, "publish")
+    target = TopicSource(topic="geo-pings", path=new_run_folder(spark, "publish"))
     messages = inputs.deduplicated(spark, data_dir).select(
-        F.col("event_id").cast("binary").alias("key"), encoded_payload().alias("value"), F.lit("geo-pings").alias("topic")
+        F.col("event_id").cast("binary").alias("key"), encoded_payload().alias("value")
     )
-    messages.write.mode("errorifexists").parquet(target)
-    return spark.read.parquet(target).select(F.col("key").cast("string").alias("event_id"), "value")
+    publish(messages, target, mode="errorifexists")
+    return spark.read.parquet(target.path).select(F.col("key").cast("string").alias("event_id"), "value")
 
 
 def sink_users_csv(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,3 +102,24 @@ def _kafka_offsets(topic: str, offsets: dict[int, int] | None, default: str) ->
     if not offsets:
         return default
     return json.dumps({topic: {str(p): o for p, o in offsets.items()}})
+
+
+def publish(messages: DataFrame, target: TopicSource, mode: str = "append") -> None:
+    """Write ``value`` (and optional ``key``) messages to the topic, or as envelope files to its path.
+
+    With Kafka, each row becomes one record of ``target.topic``; the file drop
+    keeps the Kafka column names so the same reader consumes it.
+    """
+    cols = [c for c in ("key", "value") if c in messages.columns]
+    if target.is_kafka:
+        writer = (
+            messages.select(*cols).write.format("kafka")
+            .option("kafka.bootstrap.servers", target.bootstrap_servers)
+            .option("topic", target.topic)
+        )
+        for k, v in target.options.items():
+            writer = writer.option(k, v)
+        writer.save()
+        return
+    files = messages.select(*cols, F.lit(target.topic).alias("topic"))
+    files.write.mode(mode).format(target.file_format).save(target.path)
