@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barriopulse.jobs import inputs
 from barriopulse.operators import metrics, reports, rules, sketches
+from barriopulse.operators.dedup import dedup_events
+from barriopulse.operators.joins import skew_safe_left_join
+from barriopulse.operators.silver import accepted, with_calendar
+from barriopulse.operators.spatial import locate_zones
+from barriopulse.schemas import SILVER_COLUMNS, USER_COLUMNS
 
 S = inputs.DEFAULTS
 
@@ -122,7 +127,20 @@ def approx_arrival_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def sample_events(spark: SparkSession, data_dir: str, fraction: float = 0.01, seed: int = 42) -> DataFrame:
-    return sketches.hashed_sample(inputs.silver(spark, data_dir), fraction, seed)
+    """A reproducible Bernoulli sample of Silver rows.
+
+    Exact repeats of a user record would give identical Silver rows, and so
+    identical hashes; each repeat is numbered first (a window over the user
+    export only), so every Silver row is drawn on its own.
+    """
+    copies = Window.partitionBy(*USER_COLUMNS).orderBy(F.lit(1))
+    users = inputs.users(spark, data_dir).withColumn("_copy", F.row_number().over(copies))
+    kept = dedup_events(accepted(inputs.bronze(spark, data_dir), S))
+    cal = with_calendar(kept, time_zone=S.time_zone)
+    placed = locate_zones(cal, inputs.zones(spark, data_dir), S)
+    rows = skew_safe_left_join(placed, users, "user_id", S.max_broadcast_rows, S.salt_buckets)
+    sampled = sketches.hashed_sample(rows.select(*SILVER_COLUMNS, "_copy"), fraction, seed)
+    return sampled.select(*SILVER_COLUMNS)
 
 
 def preview_rows(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import bruteforce as bf
-from compare import assert_same_bag, spark_rows
+from compare import assert_same_bag, bag_diff, spark_rows
 from barriopulse.jobs import audience, inputs, quality, steps
 
 
@@ -176,9 +176,12 @@ def test_sample_is_reproducible_sub_bag(spark, folder):
     assert a.sort_values(["event_id", "user_id"]).reset_index(drop=True).equals(
         b.sort_values(["event_id", "user_id"]).reset_index(drop=True)
     )
-    total = inputs.silver(spark, folder).count()
+    silver = spark_rows(inputs.silver(spark, folder))
+    total = len(silver)
     sd = (total * 0.01 * 0.99) ** 0.5
     assert abs(len(a) - 0.01 * total) <= 5 * sd
+    diff = bag_diff(a, silver, list(silver.columns))
+    assert (diff["got"] <= diff["expected"]).all()
 
 
 def test_calendar_example_from_text(spark):
