@@ -94,3 +94,28 @@ def test_backfill_replaces_only_its_dates(spark, small_dir):
     full = spark_rows(audience.metrics_by_barrio(spark, small_dir))
     want = full[full["fecha"].notna() & (full["fecha"] >= "2026-08-10") & (full["fecha"] <= "2026-08-16")]
     assert bag_diff(got, want, list(want.columns)).empty
+
+
+def test_bronze_date_range_read_prunes_and_filters_exactly(spark, small_dir):
+    import pandas as pd
+
+    import bruteforce as bf
+    from barriopulse.sources.tables import read_bronze
+
+    paths = layers.LayerPaths(new_run_folder(spark, "range"))
+    layers.ingest_batch(spark, inputs.topic_source(small_dir), paths)
+    got = read_bronze(spark, paths.bronze, "2026-08-10", "2026-08-16")
+    ref = bf.bronze(small_dir)
+    lo = pd.Timestamp("2026-08-10", tz="UTC")
+    hi = pd.Timestamp("2026-08-17", tz="UTC")
+    want = ref[ref["event_ts"].notna() & (ref["event_ts"] >= lo) & (ref["event_ts"] < hi)]
+    assert len(want) > 0
+    assert bag_diff(spark_rows(got), want, bf.BRONZE).empty
+    import contextlib
+    import io
+
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        got.explain("formatted")
+    pruned = [line for line in buf.getvalue().splitlines() if line.startswith("PartitionFilters")]
+    assert pruned and "year" in pruned[0] and "day" in pruned[0]
