@@ -1,4 +1,4 @@
-"""Command line for scheduled runs, e.g. ``spark-submit -m barriopulse hourly --lake s3a://lake/geo ...``.
+"""Command line for scheduled runs: ``python -m barriopulse hourly --lake s3a://lake/geo ...`` or ``spark-submit barriopulse/__main__.py hourly ...``.
 
 Subcommands:
   ingest    bounded read of the whole topic into Bronze (backfills, first load)
