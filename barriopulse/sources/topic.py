@@ -57,8 +57,10 @@ def read_topic(
 ) -> DataFrame:
     """Bounded read of the topic between per-partition offsets (start inclusive, end exclusive).
 
-    Defaults are the earliest and latest offsets, i.e. the whole topic. Partitions
-    absent from a bound are read in full on that side. Nothing is decoded.
+    Defaults are the earliest and latest offsets, i.e. the whole topic. For
+    envelope files, partitions absent from a bound are read in full on that side;
+    Spark's Kafka source instead needs every partition listed once any is given.
+    Nothing is decoded.
     """
     if source.is_kafka:
         reader = (
