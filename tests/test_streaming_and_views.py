@@ -70,3 +70,23 @@ def test_geojson_file_reads_like_feature_rows(spark, small_dir, tmp_path):
     from_file = spark_rows(read_zones_geojson(spark, str(path)).drop("geometry"))
     from_rows = spark_rows(steps.scan_zones_geojson(spark, small_dir).drop("geometry"))
     assert bag_diff(from_file, from_rows, list(from_rows.columns)).empty
+
+
+def test_stream_quarantine_equals_batch_rejects(spark, small_dir):
+    from barriopulse.schemas import BRONZE_SCHEMA
+    from barriopulse.sources.tables import read_table
+    from barriopulse.streaming import queries as sq
+    from barriopulse.workspace import new_run_folder
+
+    root = new_run_folder(spark, "stream-quarantine")
+    bronze = sq.bronze_stream(spark, inputs.topic_source(small_dir))
+    for q in sq.enrich_stream(bronze, inputs.users(spark, small_dir), inputs.zones(spark, small_dir), root, f"{root}/_cp"):
+        q.awaitTermination()
+    split = spark_rows(steps.split_required(spark, small_dir))
+    schema_rejects = split[~split["passes"].astype(bool)]
+    bbox = spark_rows(steps.split_bbox(spark, small_dir))
+    geo_rejects = bbox[~bbox["inside"].astype(bool)]
+    for table, want in (("rejected_schema", schema_rejects), ("rejected_geo", geo_rejects)):
+        got = spark_rows(read_table(spark, f"{root}/{table}", BRONZE_SCHEMA))
+        assert len(got) == len(want) > 0
+        assert bag_diff(got, want, bf.BRONZE).empty
