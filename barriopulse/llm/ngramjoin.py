@@ -1,9 +1,9 @@
 """Exact similarity join of documents on word n-grams, with prefix trees.
 
-1. Hashes order all n-grams; the most frequent ones are moved to the end. Two
-   similar sets then share one of their first n-grams (their prefixes), which are rare.
-2. Documents that share a prefix n-gram, directly or through others, form a group. Most
-   documents are alone and need no further work. Equal sets count as one.
+1. Hashes order all n-grams; very frequent ones are moved to the end. Two similar
+   sets then share several of their first n-grams (their prefixes).
+2. Documents that share enough prefix n-grams with others, directly or through others, form a
+   group. Most documents are alone and need no further work. Equal sets count as one.
 3. The sets of a group are stored in a prefix tree and compared in one walk over it.
    Large groups are cut into cells, so that no task holds more than ``CELL`` n-grams.
 4. The links found give the components.
@@ -17,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barriopulse.llm.components import components
@@ -29,35 +29,55 @@ from barriopulse.llm.shingles import Shingler, mixed
 FREQUENT = 100_000
 #: N-grams that one task compares at a time.
 CELL = 4_000_000
+#: Up to so many document numbers are sent to all tasks rather than shuffling the texts.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def prefix_length(n: int, percent: int) -> int:
-    """How many first n-grams of a set must meet those of any set that is ``percent`` similar."""
-    return n + (-percent * n // 100) + 1
+    """How many first n-grams of a set to list.
+
+    A similar set lacks at most (100 - ``percent``) % of them. Half as many more are
+    listed, so that similar sets share that many and not just one: see ``_least_shared``.
+    """
+    differing = (100 - percent) * n // 100
+    return min(n, differing + max(1, (differing + 1) // 2))
+
+
+def _least_shared(n: Column, percent: int) -> Column:
+    """How many listed n-grams a set of ``n`` shares at least with a similar one, which may be smaller."""
+    smallest = F.ceil(n * percent / 100)
+    return F.greatest(F.lit(1), F.floor((F.floor(smallest * (100 - percent) / 100) + 1) / 2)).cast("int")
 
 
-def _as_long(values: np.ndarray) -> np.ndarray:
+def as_long(values: np.ndarray) -> np.ndarray:
     return values.view(np.int64)
 
 
 def frequent_ngrams(docs: DataFrame, text: str, words: int, percent: int) -> np.ndarray:
-    """The most frequent n-grams among those that may come into a prefix, least frequent first."""
+    """Very frequent n-grams, least frequent first.
+
+    Every batch of documents reports those that it holds at least three times, so
+    one that is on more than a few of ten thousand documents is found.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
         for batch in batches:
-            found = [s[: 2 * prefix_length(len(s), percent)] for s in shingler.sets(batch.column(0))]
+            found = [s[: prefix_length(len(s), percent)] for s in shingler.sets(batch.column(0))]
             if found:
                 grams, n = np.unique(np.concatenate(found), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(_as_long(grams)), pa.array(n)], ["gram", "n"])
+                yield pa.RecordBatch.from_arrays([pa.array(as_long(grams[n > 2])), pa.array(n[n > 2])], ["gram", "n"])
 
     counts = docs.select(text).mapInArrow(count, "gram long, n long").groupBy("gram").agg(F.sum("n").alias("n"))
-    top = counts.where("n > 10").orderBy(F.desc("n"), "gram").limit(FREQUENT).collect()
+    top = counts.orderBy(F.desc("n"), "gram").limit(FREQUENT).collect()
     return np.array([row["gram"] for row in reversed(top)], np.int64).view(np.uint64)
 
 
 def prefixes(docs: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
-    """Every document's number of n-grams, an id of its set (equal for equal sets) and its prefix."""
+    """Every document's number of n-grams, an id of its set (equal for equal sets) and its prefix.
+
+    A task lists the prefix of equal sets once, so that a text copied many times costs little.
+    """
     frequent = docs.sparkSession.sparkContext.broadcast(frequent_ngrams(docs, text, words, percent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -65,18 +85,23 @@ def prefixes(docs: DataFrame, key: str, text: str, words: int, percent: int) ->
         last = frequent.value
         order = np.argsort(last)
         ordered = last[order]
+        seen = {set_id(np.empty(0, np.uint64))}
         for batch in batches:
-            sizes, ids, firsts = [], [], []
+            sizes, ids, firsts = [], [], [np.empty(0, np.int64)]
             for grams in shingler.sets(batch.column(1)):
                 sizes.append(len(grams))
                 ids.append(set_id(grams))
-                if len(ordered) and len(grams):
+                if ids[-1] in seen:
+                    firsts.append(firsts[0])
+                    continue
+                seen.add(ids[-1])
+                if len(ordered):
                     at = np.minimum(np.searchsorted(ordered, grams), len(ordered) - 1)
                     late = ordered[at] == grams
                     grams = np.concatenate([grams[~late], last[np.sort(order[at[late]])]])
-                firsts.append(_as_long(grams[: prefix_length(len(grams), percent)]) if len(grams) else np.empty(0, np.int64))
-            starts = np.cumsum([0, *map(len, firsts)], dtype=np.int32)
-            lists = pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate([*firsts, np.empty(0, np.int64)])))
+                firsts.append(as_long(grams[: prefix_length(len(grams), percent)]))
+            starts = np.cumsum([len(first) for first in firsts], dtype=np.int32)
+            lists = pa.ListArray.from_arrays(pa.array(starts), pa.array(np.concatenate(firsts)))
             columns = [batch.column(0), pa.array(sizes, pa.int64()), pa.array(ids, pa.int64()), lists]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id", "prefix"])
 
@@ -85,72 +110,77 @@ def prefixes(docs: DataFrame, key: str, text: str, words: int, percent: int) ->
 
 
 def set_id(grams: np.ndarray) -> int:
-    """One number for a whole set; 0 for the empty one."""
-    return int(_as_long(mixed(mixed(grams) + np.uint64(len(grams))).sum(dtype=np.uint64, keepdims=True))[0])
+    """One number for a whole set."""
+    return int(as_long(mixed(mixed(grams) + np.uint64(len(grams))).sum(dtype=np.uint64, keepdims=True))[0])
 
 
-def candidate_groups(table: DataFrame) -> DataFrame:
-    """Sets that share prefix n-grams, directly or through others: node (a set's id), root (the group's)."""
-    sets = table.where("n_shingles > 0").groupBy("set_id").agg(F.first("prefix").alias("prefix"))
-    grams = sets.select("set_id", F.explode("prefix").alias("gram")).repartition("gram")
-    shared = grams.groupBy("gram").agg(F.min("set_id").alias("least"), F.max("set_id").alias("most"))
-    stars = grams.join(shared.where("least != most").select("gram", "least"), "gram").where("set_id != least")
-    return components(stars.select("set_id", "least").distinct())
+def candidate_groups(table: DataFrame, percent: int) -> DataFrame:
+    """Sets that share enough prefix n-grams with others, directly or through others: node (a set's id), root."""
+    need = _least_shared(F.col("n_shingles"), percent)
+    grams = table.select("set_id", need.alias("need"), F.explode("prefix").alias("gram"))
+    holders = Window.partitionBy("gram")
+    least, most = F.min("set_id").over(holders), F.max("set_id").over(holders)
+    shared = grams.withColumns({"least": least, "most": most}).where("least != most").select("set_id", "need", "gram")
+    shared = stored(shared, "ngram-shared")
+    enough = shared.groupBy("set_id").agg(F.count("*").alias("n"), F.first("need").alias("need")).where("n >= need")
+    kept = shared.join(enough.select("set_id"), "set_id", "left_semi").withColumn("least", least)
+    return components(kept.where("set_id != least").select("set_id", "least").distinct())
 
 
 def _cells(sets: DataFrame, percent: int) -> DataFrame:
     """Deal the sets of every group to cells such that any two that may be similar meet in one.
 
-    A small group is one cell. A large one is cut into bands of two neighbouring size
-    classes, since similar sets differ little in size. A band that is still too large is
-    dealt into parts, and every pair of parts is a cell.
+    ``sets``: root, node and n, the set's size. A small group is one cell. A large one is cut
+    into bands of two neighbouring size classes, since similar sets differ little in size. A
+    band that is still too large is dealt into parts, and every pair of parts is a cell.
     """
-    size = F.size("grams")
-    totals = sets.groupBy("root").agg(F.sum(size).alias("total"))
+    totals = sets.groupBy("root").agg(F.sum("n").alias("total"))
     # Slightly wider classes than the similarity asks for, so that rounding can't part two sets.
-    size_class = F.floor(F.log(size.cast("double")) / (-1.001 * math.log(percent / 100)))
-    whole = F.array(F.lit(-2).cast("long"))
-    bands = F.when(F.col("total") <= CELL, whole).otherwise(F.array(size_class - 1, size_class))
+    size_class = F.floor(F.log(F.col("n").cast("double")) / (-1.001 * math.log(percent / 100)))
+    bands = F.when(F.col("total") <= CELL, F.array(F.lit(-2).cast("long"))).otherwise(F.array(size_class - 1, size_class))
     banded = sets.join(totals, "root").withColumn("band", F.explode(bands))
-    parts = banded.groupBy("root", "band").agg(F.ceil(2 * F.sum(size) / CELL).alias("parts"))
+    parts = banded.groupBy("root", "band").agg(F.ceil(2 * F.sum("n") / CELL).alias("parts"))
     parts = parts.withColumn("parts", F.when(F.col("parts") <= 2, 1).otherwise(F.col("parts")))
     return (
         banded.join(parts, ["root", "band"])
         .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .select("root", "band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node", "grams")
+        .select("root", "band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node")
     )
 
 
-def _member_sets(docs: DataFrame, table: DataFrame, groups: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """The whole n-gram sets of the groups' members, one row per distinct set: root, node, grams."""
-    members = table.join(groups, table["set_id"] == groups["node"]).groupBy("node").agg(F.min("doc_id").alias("member"))
+def whole_sets(docs: DataFrame, members: DataFrame, key: str, text: str, words: int) -> DataFrame:
+    """The whole n-gram sets of some documents, named in ``members`` (member): node (the set's id), grams."""
+    if members.count() <= MAX_BROADCAST_ROWS:
+        members = F.broadcast(members)
     read = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    read = read.join(members.select("member"), F.col("doc_id").eqNullSafe(F.col("member")), "left_semi").select("text")
+    read = read.join(members, F.col("doc_id").eqNullSafe(F.col("member")), "left_semi").select("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
         for batch in batches:
             for start in range(0, len(batch), 500):
                 sets = list(shingler.sets(batch.column(0).slice(start, 500)))
-                grams = pa.array([_as_long(s) for s in sets], pa.list_(pa.int64()))
+                grams = pa.array([as_long(s) for s in sets], pa.list_(pa.int64()))
                 yield pa.RecordBatch.from_arrays([pa.array(map(set_id, sets), pa.int64()), grams], ["node", "grams"])
 
-    sets = read.mapInArrow(run, "node long, grams array<long>")
-    return sets.join(groups, "node").groupBy("root", "node").agg(F.first("grams").alias("grams"))
+    return read.mapInArrow(run, "node long, grams array<long>")
 
 
 def similar_sets(docs: DataFrame, table: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     """Links between different sets, enough to connect all that are similar: a, b (ids of sets)."""
-    groups = stored(candidate_groups(table), "ngram-groups")
-    sets = stored(_member_sets(docs, table, groups, key, text, words), "ngram-sets")
+    sets = table.join(candidate_groups(table, percent), F.col("set_id") == F.col("node"))
+    sets = sets.groupBy("root", "node").agg(F.first("n_shingles").alias("n"), F.min("doc_id").alias("member"))
+    sets = stored(sets, "ngram-groups")
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         nodes = cell["node"].to_numpy()
         tree = PrefixTree([np.asarray(grams).view(np.uint64) for grams in cell["grams"]])
         return pd.DataFrame([(nodes[i], nodes[j]) for i, j in tree.links(percent)], columns=["a", "b"], dtype="int64")
 
-    return _cells(sets, percent).groupBy("root", "band", "low", "high").applyInPandas(compare, "a long, b long")
+    grams = whole_sets(docs, sets.select("member"), key, text, words)
+    cells = grams.join(_cells(sets.select("root", "node", "n"), percent), "node")
+    return cells.groupBy("root", "band", "low", "high").applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
