@@ -29,6 +29,7 @@ from barriopulse.llm.shingles import Shingler, mixed
 FREQUENT = 100_000
 #: N-grams that one task compares at a time.
 CELL = 4_000_000
+CELL_KEY = ("root", "band", "low", "high")
 #: Up to so many document numbers are sent to all tasks rather than shuffling the texts.
 MAX_BROADCAST_ROWS = 1_000_000
 
@@ -130,7 +131,7 @@ def candidate_groups(table: DataFrame, percent: int) -> DataFrame:
 def _cells(sets: DataFrame, percent: int) -> DataFrame:
     """Deal the sets of every group to cells such that any two that may be similar meet in one.
 
-    ``sets``: root, node and n, the set's size. A small group is one cell. A large one is cut
+    ``sets``: root, node, n (the set's size) and member (a document that has it). A small group is one cell. A large one is cut
     into bands of two neighbouring size classes, since similar sets differ little in size. A
     band that is still too large is dealt into parts, and every pair of parts is a cell.
     """
@@ -145,42 +146,42 @@ def _cells(sets: DataFrame, percent: int) -> DataFrame:
         banded.join(parts, ["root", "band"])
         .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .select("root", "band", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), "node")
+        .select("root", "band", F.least("part", "other").cast("long").alias("low"), F.greatest("part", "other").cast("long").alias("high"), "member")
     )
 
 
-def whole_sets(docs: DataFrame, members: DataFrame, key: str, text: str, words: int) -> DataFrame:
-    """The whole n-gram sets of some documents, named in ``members`` (member): node (the set's id), grams."""
-    if members.count() <= MAX_BROADCAST_ROWS:
-        members = F.broadcast(members)
+def whole_sets(docs: DataFrame, cells: DataFrame, key: str, text: str, words: int) -> DataFrame:
+    """The whole n-gram sets of the documents named in ``cells``, beside their cells: node (the set's id), grams."""
+    if cells.count() <= MAX_BROADCAST_ROWS:
+        cells = F.broadcast(cells)
     read = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    read = read.join(members, F.col("doc_id").eqNullSafe(F.col("member")), "left_semi").select("text")
+    read = read.join(cells, F.col("doc_id").eqNullSafe(F.col("member"))).select(*CELL_KEY, "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
         for batch in batches:
             for start in range(0, len(batch), 500):
-                sets = list(shingler.sets(batch.column(0).slice(start, 500)))
+                part = batch.slice(start, 500)
+                sets = list(shingler.sets(part.column(len(CELL_KEY))))
                 grams = pa.array([as_long(s) for s in sets], pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([pa.array(map(set_id, sets), pa.int64()), grams], ["node", "grams"])
+                columns = [*part.columns[: len(CELL_KEY)], pa.array(map(set_id, sets), pa.int64()), grams]
+                yield pa.RecordBatch.from_arrays(columns, [*CELL_KEY, "node", "grams"])
 
-    return read.mapInArrow(run, "node long, grams array<long>")
+    return read.mapInArrow(run, ", ".join(f"{name} long" for name in [*CELL_KEY, "node"]) + ", grams array<long>")
 
 
 def similar_sets(docs: DataFrame, table: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     """Links between different sets, enough to connect all that are similar: a, b (ids of sets)."""
     sets = table.join(candidate_groups(table, percent), F.col("set_id") == F.col("node"))
     sets = sets.groupBy("root", "node").agg(F.first("n_shingles").alias("n"), F.min("doc_id").alias("member"))
-    sets = stored(sets, "ngram-groups")
+    cells = stored(_cells(stored(sets, "ngram-groups"), percent), "ngram-cells")
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         nodes = cell["node"].to_numpy()
         tree = PrefixTree([np.asarray(grams).view(np.uint64) for grams in cell["grams"]])
         return pd.DataFrame([(nodes[i], nodes[j]) for i, j in tree.links(percent)], columns=["a", "b"], dtype="int64")
 
-    grams = whole_sets(docs, sets.select("member"), key, text, words)
-    cells = grams.join(_cells(sets.select("root", "node", "n"), percent), "node")
-    return cells.groupBy("root", "band", "low", "high").applyInPandas(compare, "a long, b long")
+    return whole_sets(docs, cells, key, text, words).groupBy(*CELL_KEY).applyInPandas(compare, "a long, b long")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
