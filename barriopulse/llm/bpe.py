@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import heapq
 import json
+import uuid
 from collections import Counter
 from collections.abc import Iterator
 from pathlib import Path
@@ -16,6 +17,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -27,8 +29,8 @@ WORD = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
-#: Distinct words that a task counts, or keeps the ids of, before it starts anew.
-MEMORY_WORDS = 200_000
+#: Distinct words that a task counts at a time, or that a worker keeps the ids of.
+MEMORY_WORDS = 300_000
 
 
 def byte_letters() -> dict[str, int]:
@@ -48,7 +50,9 @@ class Vocabulary:
         names = data["model"]["vocab"]
         self.byte_ids = {b: names[letter] for letter, b in letters.items()}
         pairs = [m.split(" ") if isinstance(m, str) else m for m in data["model"]["merges"]]
-        self.merges = {(names[a], names[b]): (rank, names[a + b]) for rank, (a, b) in enumerate(pairs)}
+        #: Rank of every pair that can be joined, and the token that each rank makes.
+        self.ranks = {(names[a], names[b]): rank for rank, (a, b) in enumerate(pairs)}
+        self.made = [names[a + b] for a, b in pairs]
         self.added = {token["content"]: token["id"] for token in data["added_tokens"]}
         self.tokens = [b""] * (max([*names.values(), *self.added.values()]) + 1)
         for name, i in names.items():
@@ -61,23 +65,37 @@ class Vocabulary:
     def merge(self, word: bytes) -> list[int]:
         """Join the pair of lowest rank, leftmost first, until no pair is left to join."""
         ids = [self.byte_ids[b] for b in word]
+        if len(ids) > 100:
+            return self._merge_long(ids)
+        rank, never = self.ranks.get, len(self.made)
+        ranks = [rank(pair, never) for pair in zip(ids, ids[1:])]
+        while ranks and (lowest := min(ranks)) < never:
+            i = ranks.index(lowest)
+            ids[i : i + 2] = [self.made[lowest]]
+            del ranks[i]
+            if i < len(ranks):
+                ranks[i] = rank((ids[i], ids[i + 1]), never)
+            if i:
+                ranks[i - 1] = rank((ids[i - 1], ids[i]), never)
+        return ids
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same with a heap of pairs and linked neighbours, for words of any length."""
         end = len(ids)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
-        heap = [(*self.merges[pair], i, pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.merges]
-        heap = [(rank, i, new, pair) for rank, new, i, pair in heap]
+        heap = [(self.ranks[pair], i, pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.ranks]
         heapq.heapify(heap)
         while heap:
-            _, i, new, pair = heapq.heappop(heap)
+            rank, i, pair = heapq.heappop(heap)
             j = after[i]
             if ids[i] != pair[0] or j >= end or ids[j] != pair[1]:
                 continue
-            ids[i], ids[j], after[i] = new, -1, after[j]
+            ids[i], ids[j], after[i] = self.made[rank], -1, after[j]
             if after[i] < end:
                 before[after[i]] = i
-                if found := self.merges.get(pair := (new, ids[after[i]])):
-                    heapq.heappush(heap, (found[0], i, found[1], pair))
-            if (left := before[i]) >= 0 and (found := self.merges.get(pair := (ids[left], new))):
-                heapq.heappush(heap, (found[0], left, found[1], pair))
+            for left, right in ((before[i], i), (i, after[i])):
+                if left >= 0 and right < end and (pair := (ids[left], ids[right])) in self.ranks:
+                    heapq.heappush(heap, (self.ranks[pair], left, pair))
         return [i for i in ids if i >= 0]
 
     def pieces(self, text: str) -> list[str]:
@@ -93,25 +111,37 @@ class Encoder(dict):
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon) -> None:
         super().__init__()
         self.vocabulary, self.lexicon = vocabulary, lexicon
+        self.packed = [i.to_bytes(4, "little") for i in range(len(vocabulary.tokens))]
 
     def __missing__(self, word: str) -> bytes:
         plain = word.encode("utf-8")
         ids = self.lexicon.ids(plain)
         if ids is None:
-            ids = np.array(self.vocabulary.merge(plain), "<u4").tobytes()
-        if len(self) >= MEMORY_WORDS:
-            self.clear()
-        self[word] = ids
+            ids = b"".join(map(self.packed.__getitem__, self.vocabulary.merge(plain)))
+        if len(self) < MEMORY_WORDS:
+            self[word] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         pieces = self.vocabulary.pieces(text)
         encoded = [b"".join(map(self.__getitem__, WORD.findall(piece))) for piece in pieces[::2]]
         for k, name in enumerate(pieces[1::2]):
-            encoded[k] += np.array([self.vocabulary.added[name]], "<u4").tobytes()
+            encoded[k] += self.packed[self.vocabulary.added[name]]
         return b"".join(encoded)
 
 
+#: The encoder of the run that this worker process last took part in, with the words it has met.
+_LATEST: dict[str, Encoder] = {}
+
+
+def _worker_encoder(run: str, shared: Broadcast) -> Encoder:
+    if run not in _LATEST:
+        _LATEST.clear()
+        vocabulary, block = shared.value
+        _LATEST[run] = Encoder(Vocabulary(vocabulary), Lexicon.mapped(block))
+    return _LATEST[run]
+
+
 def read_vocabulary(spark: SparkSession, path: str) -> str:
     """The tokenizer file's content; a path with a scheme is read through Spark."""
     if "://" in path:
@@ -120,15 +150,18 @@ def read_vocabulary(spark: SparkSession, path: str) -> str:
 
 
 def frequent_words(docs: DataFrame, text: str, n_words: int) -> list[str]:
-    """The ``n_words`` most frequent words of all texts, counted in the tasks before they are shuffled."""
+    """The ``n_words`` most frequent words of all texts.
+
+    Tasks count first and report what they met more than once.
+    """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: Counter[str] = Counter()
 
         def flush() -> pa.RecordBatch:
-            batch = pa.RecordBatch.from_pydict({"word": pa.array(counts.keys(), pa.string()), "n": pa.array(counts.values(), pa.int64())})
+            common = {word: n for word, n in counts.items() if n > 1}
             counts.clear()
-            return batch
+            return pa.RecordBatch.from_arrays([pa.array(common.keys(), pa.string()), pa.array(common.values(), pa.int64())], ["word", "n"])
 
         for batch in batches:
             for value in batch.column(0):
@@ -143,13 +176,13 @@ def frequent_words(docs: DataFrame, text: str, n_words: int) -> list[str]:
     return [row["word"] for row in totals.orderBy(F.desc("n"), "word").limit(n_words).collect()]
 
 
-def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", n_words: int = 50_000) -> bytes:
+def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", n_words: int = 200_000) -> bytes:
     """Compile the corpus's ``n_words`` most frequent words; a few megabytes at most."""
     entries = ((word.encode(), vocabulary.merge(word.encode())) for word in frequent_words(docs, text, n_words))
     return compile_lexicon(entries)
 
 
-def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", n_words: int = 50_000) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", n_words: int = 200_000) -> DataFrame:
     """``docs`` with ``tokens``: the text's ids as little-endian unsigned 32-bit integers, one after the other.
 
     Ids equal those of the tokenizer file without added special tokens; a special
@@ -160,11 +193,10 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", n_words: in
     content = read_vocabulary(spark, tokenizer_file)
     # Both are bounded: one tokenizer file, and the lexicon of n_words words.
     shared = spark.sparkContext.broadcast((content, build_lexicon(docs, Vocabulary(content), text, n_words)))
-    docs = docs.drop("tokens")
+    docs, name = docs.drop("tokens"), uuid.uuid4().hex
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        vocabulary, block = shared.value
-        encoder = Encoder(Vocabulary(vocabulary), Lexicon.mapped(block))
+        encoder = _worker_encoder(name, shared)
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text))
             tokens = pa.array([encoder.encode(value.as_py() or "") for value in texts], pa.binary())

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 
 import numpy as np
 
-#: Counts of the five sections that follow the header, each of unsigned 32-bit integers.
+#: Lengths of the five sections of unsigned 32-bit integers that follow the header; the labels of all arcs come last.
 HEADER = struct.Struct("<5I")
 
 
@@ -82,24 +82,23 @@ def compile_lexicon(entries: Iterable[tuple[bytes, list[int]]]) -> bytes:
             before += target.words
     first.append(len(labels) << 1)
     starts = np.cumsum([0, *(len(ids) for _, ids in ordered)])
-    arcs = np.array([targets, skipped, labels], np.uint32).T.reshape(-1)
     ids = np.array([i for _, each in ordered for i in each], np.uint32)
-    sections = [np.asarray(x, np.uint32) for x in (first, arcs, starts, ids)]
-    header = HEADER.pack(*(len(x) for x in sections), len(ordered))
-    return header + b"".join(x.astype("<u4").tobytes() for x in sections)
+    sections = [np.asarray(x, np.uint32) for x in (first, targets, skipped, starts, ids)]
+    header = HEADER.pack(*map(len, sections))
+    return header + b"".join(x.astype("<u4").tobytes() for x in sections) + bytes(labels)
 
 
 class Lexicon:
     """Look words up in a compiled automaton, without unpacking it."""
 
-    def __init__(self, block: memoryview | bytes) -> None:
-        *lengths, self.n_words = HEADER.unpack_from(block)
+    def __init__(self, block: mmap.mmap | bytes) -> None:
         view, at = memoryview(block), HEADER.size
         parts = []
-        for n in lengths:
+        for n in HEADER.unpack_from(block):
             parts.append(view[at : at + 4 * n].cast("I"))
             at += 4 * n
-        self._first, self._arcs, self._starts, self._ids = parts
+        self._first, self._targets, self._skipped, self._starts, self._ids = parts
+        self._block, self._labels = block, at
 
     @classmethod
     def mapped(cls, block: bytes) -> Lexicon:
@@ -111,19 +110,13 @@ class Lexicon:
 
     def ids(self, word: bytes) -> bytes | None:
         """The word's ids as little-endian 32-bit integers, or None for a word that is not listed."""
-        first, arcs = self._first, self._arcs
+        first, targets, skipped, find, labels = self._first, self._targets, self._skipped, self._block.find, self._labels
         state, rank = 0, 0
-        for label in word:
-            low, high = first[state] >> 1, first[state + 1] >> 1
-            while low < high:
-                middle = (low + high) >> 1
-                if arcs[3 * middle + 2] < label:
-                    low = middle + 1
-                else:
-                    high = middle
-            if low == first[state + 1] >> 1 or arcs[3 * low + 2] != label:
+        for at in range(len(word)):
+            arc = find(word[at : at + 1], labels + (first[state] >> 1), labels + (first[state + 1] >> 1)) - labels
+            if arc < 0:
                 return None
-            state, rank = arcs[3 * low], rank + arcs[3 * low + 1]
+            state, rank = targets[arc], rank + skipped[arc]
         if not first[state] & 1:
             return None
         return self._ids[self._starts[rank] : self._starts[rank + 1]].tobytes()
