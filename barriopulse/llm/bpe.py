@@ -176,13 +176,13 @@ def frequent_words(docs: DataFrame, text: str, n_words: int) -> list[str]:
     return [row["word"] for row in totals.orderBy(F.desc("n"), "word").limit(n_words).collect()]
 
 
-def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", n_words: int = 200_000) -> bytes:
+def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", n_words: int = 100_000) -> bytes:
     """Compile the corpus's ``n_words`` most frequent words; a few megabytes at most."""
     entries = ((word.encode(), vocabulary.merge(word.encode())) for word in frequent_words(docs, text, n_words))
     return compile_lexicon(entries)
 
 
-def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", n_words: int = 200_000) -> DataFrame:
+def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", n_words: int = 100_000) -> DataFrame:
     """``docs`` with ``tokens``: the text's ids as little-endian unsigned 32-bit integers, one after the other.
 
     Ids equal those of the tokenizer file without added special tokens; a special
