@@ -53,9 +53,10 @@ def rebalanced_map(
         members[shard].append((weight[slot], slot))
     fair = sum(weight.values()) / n_shards
     loose = [(n_bytes, slot) for slot, n_bytes in weight.items() if slot not in placed]
-    for shard in range(n_shards):
+    overfull = [shard for shard in range(n_shards) if loads[shard] > fair * (1 + tolerance)]
+    for shard in overfull:
         for n_bytes, slot in sorted(members[shard], reverse=True):
-            if loads[shard] > fair * (1 + tolerance) and loads[shard] - n_bytes >= fair * (1 - tolerance):
+            if loads[shard] - n_bytes >= fair * (1 - tolerance / 2):
                 loads[shard] -= n_bytes
                 loose.append((n_bytes, slot))
     for n_bytes, slot in sorted(loose, key=lambda s: (-s[0], s[1])):
