@@ -138,7 +138,7 @@ def sample_events(spark: SparkSession, data_dir: str, fraction: float = 0.01, se
     kept = dedup_events(accepted(inputs.bronze(spark, data_dir), S))
     cal = with_calendar(kept, time_zone=S.time_zone)
     placed = locate_zones(cal, inputs.zones(spark, data_dir), S)
-    rows = skew_safe_left_join(placed, users, "user_id", S.max_broadcast_rows, S.salt_buckets)
+    rows = skew_safe_left_join(placed, users, "user_id", S.max_broadcast_rows)
     sampled = sketches.hashed_sample(rows.select(*SILVER_COLUMNS, "_copy"), fraction, seed)
     return sampled.select(*SILVER_COLUMNS)
 

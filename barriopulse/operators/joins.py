@@ -1,13 +1,10 @@
-"""A left equi-join that stays balanced when one key carries a large share of the rows.
+"""A left equi-join with a dimension table of any size, for batches and streams.
 
 A dimension that fits the broadcast budget (checked by counting at most
 ``max_broadcast_rows + 1`` of its rows) is broadcast and no shuffle happens.
-Otherwise the hot keys of the left side are found first: a partially
-aggregated count per key, kept where the key holds at least ``hot_share`` of
-all rows, so at most ``1 / hot_share`` keys come back. Rows of a hot key are
-spread over ``salt_buckets`` salts and the matching dimension rows are copied
-once per salt; every other key joins on salt 0. A key with a third of all rows
-thus feeds ``salt_buckets`` tasks instead of one.
+A larger one is joined by a shuffle. In a batch, adaptive execution measures the
+shuffled partitions and splits one that a hot key makes too large, so the rows are
+neither counted nor computed beforehand.
 """
 
 from __future__ import annotations
@@ -20,31 +17,8 @@ def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
     return df.limit(max_rows + 1).count() <= max_rows
 
 
-def hot_keys(left: DataFrame, key: str, hot_share: float) -> list:
-    counts = left.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
-    total = left.select(F.count(F.lit(1))).scalar()
-    hot = counts.filter(F.col("_n") >= total * F.lit(hot_share)).filter(F.col(key).isNotNull())
-    return [r[key] for r in hot.select(key).collect()]
-
-
-def skew_safe_left_join(
-    left: DataFrame,
-    right: DataFrame,
-    key: str,
-    max_broadcast_rows: int = 500_000,
-    salt_buckets: int = 32,
-    hot_share: float = 0.001,
-) -> DataFrame:
-    """``left.join(right, key, "left")`` with a broadcast or a hot-key salted shuffle."""
+def skew_safe_left_join(left: DataFrame, right: DataFrame, key: str, max_broadcast_rows: int = 500_000) -> DataFrame:
+    """``left.join(right, key, "left")`` with a broadcast or a shuffle that adaptive execution can split."""
     if fits_broadcast(right, max_broadcast_rows):
-        return left.join(F.broadcast(right), key, "left")
-    hot = hot_keys(left, key, hot_share)
-    if not hot:
-        return left.join(right, key, "left")
-    is_hot = F.col(key).isin(hot)
-    salted_left = left.withColumn(
-        "_salt", F.when(is_hot, F.pmod(F.xxhash64(*[F.col(c) for c in left.columns]), F.lit(salt_buckets))).otherwise(0)
-    )
-    salts = F.when(is_hot, F.sequence(F.lit(0), F.lit(salt_buckets - 1))).otherwise(F.array(F.lit(0)))
-    salted_right = right.withColumn("_salt", F.explode(salts.cast("array<bigint>")))
-    return salted_left.join(salted_right, [key, "_salt"], "left").drop("_salt")
+        right = F.broadcast(right)
+    return left.join(right, key, "left")

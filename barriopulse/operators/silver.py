@@ -9,7 +9,7 @@ from barriopulse.functions.timefields import local_date, local_hour, weekday_nam
 from barriopulse.operators.dedup import dedup_events
 from barriopulse.operators.spatial import ZONE_HITS_SQL, locate_zones
 from barriopulse.operators.users import join_users
-from barriopulse.operators.validation import has_required, in_box
+from barriopulse.operators.validation import accepts_point, has_required
 from barriopulse.schemas import SILVER_COLUMNS
 from barriopulse.settings import PipelineSettings
 
@@ -24,7 +24,7 @@ def with_calendar(df: DataFrame, ts_col: str = "event_ts", time_zone: str = "UTC
 
 def accepted(bronze: DataFrame, settings: PipelineSettings = PipelineSettings()) -> DataFrame:
     """Bronze rows passing both checks, before deduplication."""
-    return bronze.filter(has_required(settings.required_fields) & in_box(settings.lat_range, settings.lon_range))
+    return bronze.filter(has_required(settings.required_fields) & accepts_point(settings.lat_range, settings.lon_range))
 
 
 def enrich(kept: DataFrame, users: DataFrame, zones: DataFrame, settings: PipelineSettings = PipelineSettings()) -> DataFrame:

@@ -22,18 +22,17 @@ def join_users(events: DataFrame, users: DataFrame, settings: PipelineSettings =
     """Left join on the exact ``user_id``: k matching user rows give k rows, none gives nulls.
 
     A user export within the broadcast budget is broadcast; a larger one is
-    shuffle-joined with the pings of very active users spread over several
-    tasks (see ``barriopulse.operators.joins``).
+    shuffle-joined (see ``barriopulse.operators.joins``).
     """
     return skew_safe_left_join(
-        events, users.select(*USER_COLUMNS), "user_id", settings.max_broadcast_rows, settings.salt_buckets
+        events, users.select(*USER_COLUMNS), "user_id", settings.max_broadcast_rows
     )
 
 
 def orphan_events(events: DataFrame, users: DataFrame, settings: PipelineSettings = PipelineSettings()) -> DataFrame:
     """Events whose user id is on no user row; detected by key, not by a null attribute."""
     known = users.select("user_id").distinct().withColumn("_known", F.lit(True))
-    joined = skew_safe_left_join(events, known, "user_id", settings.max_broadcast_rows, settings.salt_buckets)
+    joined = skew_safe_left_join(events, known, "user_id", settings.max_broadcast_rows)
     return joined.filter(F.col("_known").isNull()).drop("_known")
 
 

@@ -1,8 +1,7 @@
 """Quality gates of Silver: required fields, then the city box.
 
-Both checks are plain predicates, so Spark pushes them into the Parquet scan.
-``tag_status`` evaluates them once per row into a status label that the reject
-writers, the funnel and the per-hour report all share.
+The checks that accept rows are plain predicates, so Spark pushes them into the Parquet scan.
+``status`` turns both into one label per row for the reports.
 """
 
 from __future__ import annotations
@@ -26,20 +25,14 @@ def has_required(fields=REQUIRED_FIELDS) -> Column:
     return reduce(lambda a, b: a & b, [F.col(f).isNotNull() for f in fields])
 
 
-def in_box(lat_range=CITY_LAT_RANGE, lon_range=CITY_LON_RANGE) -> Column:
-    """True iff both coordinates lie in their inclusive ranges; NaN and null are outside."""
-    inside = F.col("latitude").between(*lat_range) & F.col("longitude").between(*lon_range)
-    return F.coalesce(inside, F.lit(False))
-
-
-def split_required(df: DataFrame, fields=REQUIRED_FIELDS) -> tuple[DataFrame, DataFrame]:
-    p = has_required(fields)
-    return df.filter(p), df.filter(~p)
+def accepts_point(lat_range=CITY_LAT_RANGE, lon_range=CITY_LON_RANGE) -> Column:
+    """Both coordinates lie in their inclusive ranges; null for a null one. As a filter, this reaches the scan."""
+    return F.col("latitude").between(*lat_range) & F.col("longitude").between(*lon_range)
 
 
-def split_bbox(df: DataFrame, lat_range=CITY_LAT_RANGE, lon_range=CITY_LON_RANGE) -> tuple[DataFrame, DataFrame]:
-    p = in_box(lat_range, lon_range)
-    return df.filter(p), df.filter(~p)
+def in_box(lat_range=CITY_LAT_RANGE, lon_range=CITY_LON_RANGE) -> Column:
+    """Like ``accepts_point``, but false for a null coordinate, so that it can be negated."""
+    return F.coalesce(accepts_point(lat_range, lon_range), F.lit(False))
 
 
 def status(fields=REQUIRED_FIELDS, lat_range=CITY_LAT_RANGE, lon_range=CITY_LON_RANGE) -> Column:
@@ -50,10 +43,6 @@ def status(fields=REQUIRED_FIELDS, lat_range=CITY_LAT_RANGE, lon_range=CITY_LON_
     )
 
 
-def tag_status(df: DataFrame, fields=REQUIRED_FIELDS, lat_range=CITY_LAT_RANGE, lon_range=CITY_LON_RANGE) -> DataFrame:
-    return df.withColumn("status", status(fields, lat_range, lon_range))
-
-
 def reject_reason(fields=REQUIRED_FIELDS, lat_range=CITY_LAT_RANGE, lon_range=CITY_LON_RANGE) -> Column:
     """First reason a row fails validation, or null when it passes both checks."""
     all_null = reduce(lambda a, b: a & b, [F.col(c).isNull() for c in PAYLOAD_COLUMNS])

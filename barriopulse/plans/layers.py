@@ -8,6 +8,8 @@ re-running it changes nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +18,7 @@ from pyspark.sql import types as T
 
 from barriopulse.operators import metrics, rules
 from barriopulse.operators.bronze import to_bronze
-from barriopulse.operators.silver import build_silver
+from barriopulse.operators.silver import build_silver, silver_report
 from barriopulse.operators.validation import has_required, in_box
 from barriopulse.schemas import (
     BRONZE_COLUMNS,
@@ -30,9 +32,11 @@ from barriopulse.schemas import (
 )
 from barriopulse.settings import PipelineSettings
 from barriopulse.sources import sinks
-from barriopulse.sources.tables import read_bronze, read_table
+from barriopulse.sources.tables import read_bronze, read_table, table_exists
 from barriopulse.sources.topic import TopicSource, read_topic
 
+logger = logging.getLogger(__name__)
+
 GOLD_TABLES = ("metrics_by_barrio", "metrics_by_segment_hour", "metrics_by_age_weekday", "campaign_recommendations")
 
 TABLE_SCHEMAS: dict[str, T.StructType] = {
@@ -94,6 +98,36 @@ def ingest_batch(
     return bronze
 
 
+def all_bronze(
+    spark: SparkSession,
+    paths: LayerPaths,
+    first_date: dt.date | None = None,
+    last_date: dt.date | None = None,
+    settings: PipelineSettings = PipelineSettings(),
+) -> DataFrame:
+    """Every ingested message once, whether a bounded read or the checkpointed stream brought it in.
+
+    The two kinds of ingest keep folders of their own. A message that both have
+    read is in both; the batch table adds only what the stream lacks, such as
+    history that the topic no longer holds.
+    """
+    fmt = settings.table_format
+    found = [
+        read_bronze(spark, path, first_date, last_date, fmt)
+        for path in (paths.bronze_stream, paths.bronze)
+        if table_exists(spark, path, fmt)
+    ]
+    if len(found) == 2:
+        return found[0].unionAll(found[1].exceptAll(found[0]))
+    return found[0] if found else read_bronze(spark, paths.bronze, first_date, last_date, fmt)
+
+
+def replace_rejects(rejects: DataFrame, path: str, fmt: str) -> None:
+    """Replace a whole reject table, with the folder layout to which merged slices add theirs."""
+    rejects = rejects.select(*BRONZE_COLUMNS, F.lit("rebuild").alias("slice"))
+    sinks.replace_table(rejects, path, ("slice",), fmt)
+
+
 def refresh_silver(
     spark: SparkSession,
     paths: LayerPaths,
@@ -102,17 +136,25 @@ def refresh_silver(
     settings: PipelineSettings = PipelineSettings(),
     bronze: DataFrame | None = None,
 ) -> DataFrame:
-    """Rebuild both reject tables and Silver from Bronze; returns Silver as stored."""
+    """Rebuild both reject tables and Silver from Bronze; returns Silver as stored.
+
+    The numbers of events with an unknown user and without a zone are logged and
+    kept in the table ``silver_report``.
+    """
     fmt = settings.table_format
     if bronze is None:
-        bronze = read_bronze(spark, paths.bronze, fmt=fmt)
+        bronze = all_bronze(spark, paths, settings=settings)
     required = has_required(settings.required_fields)
     inside = in_box(settings.lat_range, settings.lon_range)
-    sinks.replace_table(bronze.filter(~required).select(*BRONZE_COLUMNS), paths.rejected_schema, fmt=fmt)
-    sinks.replace_table(bronze.filter(required & ~inside).select(*BRONZE_COLUMNS), paths.rejected_geo, fmt=fmt)
+    replace_rejects(bronze.filter(~required), paths.rejected_schema, fmt)
+    replace_rejects(bronze.filter(required & ~inside), paths.rejected_geo, fmt)
     silver = build_silver(bronze, users, zones, settings)
     sinks.replace_table(silver, paths.silver, SILVER_PARTITION_COLUMNS, fmt)
-    return read_table(spark, paths.silver, SILVER_SCHEMA, fmt)
+    silver = read_table(spark, paths.silver, SILVER_SCHEMA, fmt)
+    sinks.replace_table(silver_report(silver, users), paths.table("silver_report"), (), fmt)
+    report = spark.read.format(fmt).load(paths.table("silver_report")).first().asDict()
+    logger.info("Silver: %(unknown_user_events)d events of unknown users, %(unlocated_events)d outside all zones", report)
+    return silver
 
 
 def gold_tables(silver: DataFrame, threshold: int = 1) -> dict[str, DataFrame]:

@@ -69,16 +69,3 @@ def replace_table(
     if fmt == "delta":
         opts.setdefault("overwriteSchema", "true")
     _writer(df, "overwrite", partition_by, fmt, opts).save(path)
-
-
-def replace_partitions(
-    df: DataFrame,
-    path: str,
-    partition_by: Sequence[str],
-    fmt: str = "parquet",
-    options: dict | None = None,
-) -> None:
-    """Overwrite only the partitions present in ``df`` (dynamic partition overwrite)."""
-    opts = dict(options or {})
-    opts["partitionOverwriteMode"] = "dynamic"
-    _writer(df, "overwrite", partition_by, fmt, opts).save(path)

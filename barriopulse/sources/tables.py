@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +27,15 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType | None = Non
     return df
 
 
+def table_exists(spark: SparkSession, path: str, fmt: str = "parquet") -> bool:
+    """Whether a table has been written at ``path`` yet."""
+    try:
+        spark.read.format(fmt).load(path).schema
+    except AnalysisException:
+        return False
+    return True
+
+
 def read_bronze(
     spark: SparkSession,
     path: str,
@@ -36,7 +46,8 @@ def read_bronze(
     """The Bronze table, optionally limited to an inclusive range of UTC event dates.
 
     The range is also expressed on the year/month/day partition columns so that
-    the scan skips folders outside it; rows with a null event time never match.
+    the scan skips folders outside it, a day wider since they may follow another
+    time zone; rows with a null event time never match.
     """
     df = read_table(spark, path, BRONZE_SCHEMA, fmt)
     if first_date is None and last_date is None:
@@ -44,13 +55,14 @@ def read_bronze(
     lo = dt.date.fromisoformat(str(first_date)) if first_date is not None else None
     hi = dt.date.fromisoformat(str(last_date)) if last_date is not None else None
     cond = F.col("event_ts").isNotNull()
+    day = dt.timedelta(days=1)
     part_date = F.make_date("year", "month", "day")
     if lo is not None:
         start = dt.datetime.combine(lo, dt.time(), dt.timezone.utc)
-        cond &= (F.col("event_ts") >= F.lit(start)) & (F.col("year") >= lo.year) & (part_date >= F.lit(lo))
+        cond &= (F.col("event_ts") >= F.lit(start)) & (F.col("year") >= (lo - day).year) & (part_date >= F.lit(lo - day))
     if hi is not None:
         end = dt.datetime.combine(hi + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
-        cond &= (F.col("event_ts") < F.lit(end)) & (F.col("year") <= hi.year) & (part_date <= F.lit(hi))
+        cond &= (F.col("event_ts") < F.lit(end)) & (F.col("year") <= (hi + day).year) & (part_date <= F.lit(hi + day))
     return df.filter(cond)
 
 

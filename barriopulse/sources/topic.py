@@ -97,6 +97,8 @@ def read_topic_stream(spark: SparkSession, source: TopicSource, max_per_trigger:
     for k, v in source.options.items():
         reader = reader.option(k, v)
     df = reader.load() if source.is_kafka else reader.load(source.path)
+    if not source.is_kafka and source.topic:
+        df = df.filter(F.col("topic") == source.topic)
     return df.select(*ENVELOPE_COLUMNS)
 
 
@@ -109,8 +111,9 @@ def _kafka_offsets(topic: str, offsets: dict[int, int] | None, default: str) ->
 def publish(messages: DataFrame, target: TopicSource, mode: str = "append") -> None:
     """Write ``value`` (and optional ``key``) messages to the topic, or as envelope files to its path.
 
-    With Kafka, each row becomes one record of ``target.topic``; the file drop
-    keeps the Kafka column names so the same reader consumes it.
+    With Kafka, each row becomes one record of ``target.topic``; a file
+    drop gets the whole envelope, so that both readers consume it. Its offsets rise
+    with the time of the drop.
     """
     cols = [c for c in ("key", "value") if c in messages.columns]
     if target.is_kafka:
@@ -123,5 +126,15 @@ def publish(messages: DataFrame, target: TopicSource, mode: str = "append") -> N
             writer = writer.option(k, v)
         writer.save()
         return
-    files = messages.select(*cols, F.lit(target.topic).alias("topic"))
+    within_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    envelope = {
+        "key": F.col("key").cast("binary") if "key" in cols else F.lit(None).cast("binary"),
+        "value": F.col("value"),
+        "topic": F.lit(target.topic),
+        "partition": F.spark_partition_id(),
+        "offset": F.unix_micros(F.current_timestamp()) + within_task,
+        "timestamp": F.date_trunc("millisecond", F.current_timestamp()),
+        "timestampType": F.lit(0),
+    }
+    files = messages.select(*[column.alias(name) for name, column in envelope.items()])
     files.write.mode(mode).format(target.file_format).save(target.path)

@@ -141,17 +141,19 @@ def zone_hourly_counts(
     bronze: DataFrame,
     zones: DataFrame,
     settings: PipelineSettings = PipelineSettings(),
-    watermark: str = "2 hours",
+    watermark: str = "3 hours",
     window: str = "1 hour",
 ) -> DataFrame:
     """Located pings per neighbourhood and event-time hour, deduplicated within the watermark.
 
-    The watermark bounds the state: once event time has moved ``watermark``
-    past a window, its count is final and late pings for it are ignored. Pings
-    with an unparseable time have no window and are left out.
+    The watermark follows the broker's time, since a device clock may run days ahead and
+    would make all other pings late. It bounds how long an event id is remembered,
+    and must exceed the delay after which messages are sent again. Windows stay
+    open for late pings: run the query in update mode. Pings with an unparseable time have
+    no window and are left out.
     """
     rows = accepted(bronze, settings).filter(F.col("event_ts").isNotNull())
-    rows = rows.withWatermark("event_ts", watermark).dropDuplicatesWithinWatermark(["event_id"])
+    rows = rows.withWatermark("kafka_timestamp", watermark).dropDuplicatesWithinWatermark(["event_id"])
     placed = locate_zones(rows, zones, settings).filter(F.col("barrio").isNotNull())
     return placed.groupBy(F.window("event_ts", window).alias("w"), "barrio").agg(F.count(F.lit(1)).alias("pings")).select(
         F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"), "barrio", "pings"

@@ -94,7 +94,7 @@ def test_real_map_matches_brute_force(spark, data_dir):
     assert int(np.sum([len(t) >= 1 for t in hits["touching"]])) > 0
 
 
-def test_salted_user_join_matches_plain_join(spark):
+def test_shuffled_user_join_matches_plain_join(spark):
     from barriopulse.operators.joins import skew_safe_left_join
 
     # Made-up rows: one user sends most events, one user row is repeated, one event has an unknown user.
@@ -103,5 +103,5 @@ def test_salted_user_join_matches_plain_join(spark):
     )
     users = spark.createDataFrame([("hot", "H"), ("hot", "H2"), ("u0", "A"), ("u1", "B")], "user_id string, name string")
     plain = sorted(map(tuple, events.join(users, "user_id", "left").collect()), key=str)
-    salted = sorted(map(tuple, skew_safe_left_join(events, users, "user_id", max_broadcast_rows=0, salt_buckets=4, hot_share=0.2).collect()), key=str)
+    salted = sorted(map(tuple, skew_safe_left_join(events, users, "user_id", max_broadcast_rows=0).collect()), key=str)
     assert plain == salted
