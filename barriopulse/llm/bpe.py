@@ -9,9 +9,10 @@ from __future__ import annotations
 
 import heapq
 import json
+import re
 import uuid
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from pathlib import Path
 
 import numpy as np
@@ -29,8 +30,23 @@ WORD = regex.compile(
     r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
     r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
 )
+#: The same for texts without characters from U+0250 on, with the classes written out: this takes half the time.
+LETTERS, NUMBERS, SPACES = "A-Za-zªµºÀ-ÖØ-öø-ɏ", "0-9²³¹¼-¾", r"\t-\r \x85\xa0"
+LATIN_WORD = re.compile(
+    rf" ?[{LETTERS}]+| ?[{NUMBERS}]+|'(?:[stmd]|re|ve|ll)| ?[^{SPACES}{LETTERS}{NUMBERS}]+"
+    rf"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
+)
+BEYOND_LATIN = re.compile("[^\0-ɏ]")
 #: Distinct words that a task counts at a time, or that a worker keeps the ids of.
 MEMORY_WORDS = 300_000
+#: Characters of text that are encoded together.
+BLOCK = 4_000_000
+#: Words of up to so many bytes are merged together with others of their length.
+SHORT = 32
+
+
+def cut_words(text: str) -> list[str]:
+    return (WORD if BEYOND_LATIN.search(text) else LATIN_WORD).findall(text)
 
 
 def byte_letters() -> dict[str, int]:
@@ -65,22 +81,6 @@ class Vocabulary:
     def merge(self, word: bytes) -> list[int]:
         """Join the pair of lowest rank, leftmost first, until no pair is left to join."""
         ids = [self.byte_ids[b] for b in word]
-        if len(ids) > 100:
-            return self._merge_long(ids)
-        rank, never = self.ranks.get, len(self.made)
-        ranks = [rank(pair, never) for pair in zip(ids, ids[1:])]
-        while ranks and (lowest := min(ranks)) < never:
-            i = ranks.index(lowest)
-            ids[i : i + 2] = [self.made[lowest]]
-            del ranks[i]
-            if i < len(ranks):
-                ranks[i] = rank((ids[i], ids[i + 1]), never)
-            if i:
-                ranks[i - 1] = rank((ids[i - 1], ids[i]), never)
-        return ids
-
-    def _merge_long(self, ids: list[int]) -> list[int]:
-        """The same with a heap of pairs and linked neighbours, for words of any length."""
         end = len(ids)
         after, before = list(range(1, end + 1)), list(range(-1, end - 1))
         heap = [(self.ranks[pair], i, pair) for i, pair in enumerate(zip(ids, ids[1:])) if pair in self.ranks]
@@ -105,29 +105,104 @@ class Vocabulary:
         return self.added_pattern.split(text)
 
 
-class Encoder(dict):
-    """Ids of words as bytes: from the lexicon, or merged on demand."""
+class Merger:
+    """Merges many words at a time: those of one length take every step together."""
+
+    def __init__(self, vocabulary: Vocabulary) -> None:
+        self.vocabulary = vocabulary
+        #: Stands behind every word; no pair has it.
+        self.end = len(vocabulary.tokens)
+        pairs = np.array([*vocabulary.ranks, (self.end, self.end)], np.int64)
+        pairs = pairs[:, 0] * (self.end + 1) + pairs[:, 1]
+        order = np.argsort(pairs)
+        self.pairs, self.pair_ranks = pairs[order], np.append(list(vocabulary.ranks.values()), len(vocabulary.made))[order]
+        self.made = np.array(vocabulary.made, np.int64)
+        self.letters = np.array([vocabulary.byte_ids[b] for b in range(256)], np.int64)
+
+    def merge(self, words: list[bytes]) -> list[bytes]:
+        """Every word's ids as little-endian 32-bit integers."""
+        merged = [b""] * len(words)
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        for length in np.unique(lengths).tolist():
+            same = np.flatnonzero(lengths == length).tolist()
+            if length > SHORT:
+                found = [np.array(self.vocabulary.merge(words[i]), "<u4").tobytes() for i in same]
+            else:
+                found = self._merge_same_length(b"".join(words[i] for i in same), len(same))
+            for i, ids in zip(same, found):
+                merged[i] = ids
+        return merged
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        wanted = left * (self.end + 1) + right
+        at = np.searchsorted(self.pairs, wanted)
+        return np.where(self.pairs[at] == wanted, self.pair_ranks[at], len(self.made))
+
+    def _merge_same_length(self, joined: bytes, n: int) -> list[bytes]:
+        letters = self.letters[np.frombuffer(joined, np.uint8)].reshape(n, -1)
+        width = letters.shape[1] + 1
+        ids = np.full((n, width), self.end)
+        ids[:, :-1] = letters
+        ids = ids.ravel()
+        # Places of the tokens before and after each one; before a word is the end of another.
+        before, after = np.arange(-1, len(ids) - 1), np.arange(1, len(ids) + 1)
+        ranks = self._ranks(ids, np.append(ids[1:], self.end)).reshape(n, width)
+        flat, going = ranks.ravel(), np.arange(n)
+        while len(going):
+            place = ranks[going].argmin(1) + going * width
+            lowest = flat[place]
+            joins = lowest < len(self.made)
+            going, left = going[joins], place[joins]
+            right = after[left]
+            beyond, previous = after[right], before[left]
+            ids[left], ids[right], flat[right] = self.made[lowest[joins]], -1, len(self.made)
+            after[left], before[beyond] = beyond, left
+            flat[left] = self._ranks(ids[left], ids[beyond])
+            flat[previous] = self._ranks(ids[previous], ids[left])
+        kept = (ids >= 0) & (ids < self.end)
+        stops = (4 * np.cumsum(kept.reshape(n, width).sum(1))).tolist()
+        packed = ids[kept].astype("<u4").tobytes()
+        return [packed[start:stop] for start, stop in zip([0, *stops], stops)]
+
+
+class Encoder:
+    """Ids of texts, from the words' ids in the lexicon or merged on demand."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon) -> None:
-        super().__init__()
-        self.vocabulary, self.lexicon = vocabulary, lexicon
-        self.packed = [i.to_bytes(4, "little") for i in range(len(vocabulary.tokens))]
-
-    def __missing__(self, word: str) -> bytes:
-        plain = word.encode("utf-8")
+        self.vocabulary, self.lexicon, self.merger = vocabulary, lexicon, Merger(vocabulary)
+        self.known: dict[str, bytes] = {}
+
+    def _learn(self, words: set[str]) -> None:
+        if len(self.known) > MEMORY_WORDS:
+            self.known.clear()
+        new = list(words.difference(self.known))
+        plain = [word.encode("utf-8") for word in new]
         ids = self.lexicon.ids(plain)
-        if ids is None:
-            ids = b"".join(map(self.packed.__getitem__, self.vocabulary.merge(plain)))
-        if len(self) < MEMORY_WORDS:
-            self[word] = ids
-        return ids
-
-    def encode(self, text: str) -> bytes:
-        pieces = self.vocabulary.pieces(text)
-        encoded = [b"".join(map(self.__getitem__, WORD.findall(piece))) for piece in pieces[::2]]
-        for k, name in enumerate(pieces[1::2]):
-            encoded[k] += self.packed[self.vocabulary.added[name]]
-        return b"".join(encoded)
+        unseen = [i for i, each in enumerate(ids) if each is None]
+        for i, merged in zip(unseen, self.merger.merge([plain[i] for i in unseen])):
+            ids[i] = merged
+        self.known.update(zip(new, ids))
+
+    def _encode_block(self, texts: list[str]) -> Iterator[bytes]:
+        pieces = [self.vocabulary.pieces(text) for text in texts]
+        words = [[cut_words(piece) for piece in each[::2]] for each in pieces]
+        self._learn({word for each in words for piece in each for word in piece})
+        for each, found in zip(pieces, words):
+            encoded = [b"".join(map(self.known.__getitem__, piece)) for piece in found]
+            for k, name in enumerate(each[1::2]):
+                encoded[k] += self.vocabulary.added[name].to_bytes(4, "little")
+            yield b"".join(encoded)
+
+    def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
+        """Every text's ids as little-endian 32-bit integers."""
+        block, n_chars = [], 0
+        for text in texts:
+            block.append(text)
+            n_chars += len(text)
+            if n_chars > BLOCK:
+                yield from self._encode_block(block)
+                block, n_chars = [], 0
+        yield from self._encode_block(block)
 
 
 #: The encoder of the run that this worker process last took part in, with the words it has met.
@@ -165,7 +240,7 @@ def frequent_words(docs: DataFrame, text: str, n_words: int) -> list[str]:
 
         for batch in batches:
             for value in batch.column(0):
-                counts.update(WORD.findall(value.as_py()))
+                counts.update(cut_words(value.as_py()))
                 if len(counts) > MEMORY_WORDS:
                     yield flush()
         yield flush()
@@ -178,8 +253,8 @@ def frequent_words(docs: DataFrame, text: str, n_words: int) -> list[str]:
 
 def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", n_words: int = 100_000) -> bytes:
     """Compile the corpus's ``n_words`` most frequent words; a few megabytes at most."""
-    entries = ((word.encode(), vocabulary.merge(word.encode())) for word in frequent_words(docs, text, n_words))
-    return compile_lexicon(entries)
+    words = [word.encode() for word in frequent_words(docs, text, n_words)]
+    return compile_lexicon(zip(words, Merger(vocabulary).merge(words)))
 
 
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", n_words: int = 100_000) -> DataFrame:
@@ -199,7 +274,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", n_words: in
         encoder = _worker_encoder(name, shared)
         for batch in batches:
             texts = batch.column(batch.schema.get_field_index(text))
-            tokens = pa.array([encoder.encode(value.as_py() or "") for value in texts], pa.binary())
+            tokens = pa.array(encoder.encode(value.as_py() or "" for value in texts), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, tokens], [*batch.schema.names, "tokens"])
 
     return docs.mapInArrow(run, T.StructType([*docs.schema, T.StructField("tokens", T.BinaryType())]))

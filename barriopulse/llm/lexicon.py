@@ -13,8 +13,10 @@ from collections.abc import Iterable
 
 import numpy as np
 
-#: Lengths of the five sections of unsigned 32-bit integers that follow the header; the labels of all arcs come last.
-HEADER = struct.Struct("<5I")
+#: Lengths of the five sections of 64-bit integers that follow the header; the ids of all words come last.
+HEADER = struct.Struct("<5Q")
+#: Ends the list of arcs, so that a search always stops at one.
+NO_ARC = 1 << 62
 
 
 class _State:
@@ -30,8 +32,8 @@ class _State:
         return self.final, tuple((label, id(target)) for label, target in self.arcs.items())
 
 
-def compile_lexicon(entries: Iterable[tuple[bytes, list[int]]]) -> bytes:
-    """Build the automaton for words with their ids; the order of the entries does not matter."""
+def compile_lexicon(entries: Iterable[tuple[bytes, bytes]]) -> bytes:
+    """Build the automaton for words with their ids, packed as 32-bit integers; the order of the entries does not matter."""
     ordered = sorted(dict(entries).items())
     known: dict[tuple, _State] = {}
     root = _State()
@@ -71,34 +73,31 @@ def compile_lexicon(entries: Iterable[tuple[bytes, list[int]]]) -> bytes:
                 stack.extend((target, False) for target in top.arcs.values())
 
     number(root)
-    first, labels, targets, skipped = [], [], [], []
+    arcs, targets, skipped = [], [], []
     for state in states:
-        first.append(len(labels) << 1 | state.final)
         before = int(state.final)
         for label, target in sorted(state.arcs.items()):
-            labels.append(label)
+            arcs.append(state.place << 8 | label)
             targets.append(target.place)
             skipped.append(before)
             before += target.words
-    first.append(len(labels) << 1)
-    starts = np.cumsum([0, *(len(ids) for _, ids in ordered)])
-    ids = np.array([i for _, each in ordered for i in each], np.uint32)
-    sections = [np.asarray(x, np.uint32) for x in (first, targets, skipped, starts, ids)]
+    final = [state.final for state in states]
+    starts = np.cumsum([0, *(len(ids) // 4 for _, ids in ordered)])
+    sections = [np.asarray(x, "<i8") for x in (final, [*arcs, NO_ARC], [*targets, 0], [*skipped, 0], starts)]
     header = HEADER.pack(*map(len, sections))
-    return header + b"".join(x.astype("<u4").tobytes() for x in sections) + bytes(labels)
+    return header + b"".join(x.tobytes() for x in sections) + b"".join(ids for _, ids in ordered)
 
 
 class Lexicon:
     """Look words up in a compiled automaton, without unpacking it."""
 
     def __init__(self, block: mmap.mmap | bytes) -> None:
-        view, at = memoryview(block), HEADER.size
-        parts = []
+        at, parts = HEADER.size, []
         for n in HEADER.unpack_from(block):
-            parts.append(view[at : at + 4 * n].cast("I"))
-            at += 4 * n
-        self._first, self._targets, self._skipped, self._starts, self._ids = parts
-        self._block, self._labels = block, at
+            parts.append(np.frombuffer(block, "<i8", n, at))
+            at += 8 * n
+        self._final, self._arcs, self._targets, self._skipped, self._starts = parts
+        self._block, self._ids = block, at
 
     @classmethod
     def mapped(cls, block: bytes) -> Lexicon:
@@ -108,15 +107,26 @@ class Lexicon:
             file.flush()
             return cls(mmap.mmap(file.fileno(), 0, access=mmap.ACCESS_READ))
 
-    def ids(self, word: bytes) -> bytes | None:
-        """The word's ids as little-endian 32-bit integers, or None for a word that is not listed."""
-        first, targets, skipped, find, labels = self._first, self._targets, self._skipped, self._block.find, self._labels
-        state, rank = 0, 0
-        for at in range(len(word)):
-            arc = find(word[at : at + 1], labels + (first[state] >> 1), labels + (first[state + 1] >> 1)) - labels
-            if arc < 0:
-                return None
-            state, rank = targets[arc], rank + skipped[arc]
-        if not first[state] & 1:
-            return None
-        return self._ids[self._starts[rank] : self._starts[rank + 1]].tobytes()
+    def ids(self, words: list[bytes]) -> list[bytes | None]:
+        """Every word's ids as little-endian 32-bit integers, or None for a word that is not listed.
+
+        All words walk through the automaton together, one letter at a time.
+        """
+        lengths = np.fromiter(map(len, words), np.int64, len(words))
+        letters, begins = np.frombuffer(b"".join(words), np.uint8), np.cumsum(lengths) - lengths
+        found: list[bytes | None] = [None] * len(words)
+        walking = np.arange(len(words))
+        state, rank, depth = np.zeros_like(walking), np.zeros_like(walking), 0
+        while len(walking):
+            ended = lengths[walking] == depth
+            listed = ended & (self._final[state] == 1)
+            starts, stops = self._ids + 4 * self._starts[rank[listed]], self._ids + 4 * self._starts[rank[listed] + 1]
+            for word, start, stop in zip(walking[listed].tolist(), starts.tolist(), stops.tolist()):
+                found[word] = self._block[start:stop]
+            walking, state, rank = walking[~ended], state[~ended], rank[~ended]
+            wanted = state << 8 | letters[begins[walking] + depth]
+            arc = np.searchsorted(self._arcs, wanted)
+            known = self._arcs[arc] == wanted
+            walking, state, rank = walking[known], self._targets[arc[known]], rank[known] + self._skipped[arc[known]]
+            depth += 1
+        return found

@@ -38,11 +38,27 @@ def tokenizer():
 
 def test_lexicon_returns_the_ids_of_its_words_alone():
     words = {b"": [9], b"a": [1], b"ab": [2, 3], b"cab": [4], b"cb": [], b"dab": [7]}
-    lexicon = Lexicon.mapped(compile_lexicon(words.items()))
-    for word, ids in words.items():
-        assert np.frombuffer(lexicon.ids(word), "<u4").tolist() == ids
-    assert lexicon.ids(b"c") is None and lexicon.ids(b"abc") is None and lexicon.ids(b"z") is None
-    assert Lexicon(compile_lexicon([])).ids(b"a") is None
+    packed = {word: np.array(ids, "<u4").tobytes() for word, ids in words.items()}
+    lexicon = Lexicon.mapped(compile_lexicon(packed.items()))
+    assert lexicon.ids(list(packed)) == list(packed.values())
+    assert lexicon.ids([b"c", b"abc", b"z"]) == [None] * 3
+    assert Lexicon(compile_lexicon([])).ids([b"a"]) == [None]
+
+
+def test_latin_texts_are_cut_like_all_others():
+    draw = random.Random(5)
+    latin = "".join(map(chr, range(0x250)))
+    texts = [latin, *("".join(draw.choices(latin + " '' '", k=60)) for _ in range(3000)), "it's we're I'm you'll he'd I've  't 's"]
+    assert all(bpe.LATIN_WORD.findall(text) == bpe.WORD.findall(text) for text in texts)
+
+
+def test_words_merged_together_equal_words_merged_alone(tokenizer):
+    draw = random.Random(6)
+    with open(tokenizer, encoding="utf-8") as file:
+        vocabulary = bpe.Vocabulary(file.read())
+    words = ["".join(draw.choices("aaabethinors é", k=draw.randint(0, 45))).encode() for _ in range(3000)]
+    alone = [np.array(vocabulary.merge(word), "<u4").tobytes() for word in words]
+    assert bpe.Merger(vocabulary).merge(words) == alone
 
 
 def test_bpe_equals_the_reference_tokenizer(spark, tokenizer):
