@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -36,16 +38,17 @@ def merge_sketches(sketches: DataFrame, keys) -> DataFrame:
 
 
 def heavy_users(events: DataFrame, share: float = 0.01) -> DataFrame:
-    """Users with at least ``share`` of all rows.
+    """Users with at least ``share`` of all rows, and their estimated numbers of rows.
 
-    Counting is a partially aggregated ``groupBy``: each task reduces its rows to
-    one counter per user before the shuffle, so a user with a third of all pings
-    costs one row per task, and memory is bounded by Spark's spilling
-    aggregation. The total comes from a scalar subquery, so nothing is collected.
+    One pass with one sketch per task, whose size depends on ``share`` alone and not on
+    the number of users. It tracks enough of them for every estimate to be within 1 %
+    of the exact count; ``share`` must be at least 0.0004 for that.
     """
-    counts = events.groupBy("user_id").agg(F.count(F.lit(1)).alias("n"))
-    total = events.select(F.count(F.lit(1))).scalar()
-    return counts.filter(F.col("n") >= total * F.lit(share)).select("user_id", F.col("n").cast("double").alias("events_est"))
+    top = F.call_function("approx_top_k", "user_id", F.lit(math.ceil(2 / share)), F.lit(math.ceil(400 / share)))
+    counts = events.agg(F.count(F.lit(1)).alias("total"), top.alias("top")).select("total", F.inline("top"))
+    return counts.where(F.col("count") >= F.col("total") * F.lit(share)).select(
+        F.col("item").alias("user_id"), F.col("count").cast("double").alias("events_est")
+    )
 
 
 def lag_quantiles(events: DataFrame, probs=(0.5, 0.9, 0.99), accuracy: int = 10_000) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 import bruteforce as bf
 from compare import assert_same_bag, bag_diff, spark_rows
 from barriopulse.jobs import audience, inputs, quality, steps
+from barriopulse.operators import sketches
 
 
 @pytest.fixture(scope="module", params=["sf0.01", "odd"])
@@ -151,6 +152,16 @@ def test_heavy_users_exact_set(spark, folder, ref_bronze):
         assert abs(est - counts[u]) <= 0.01 * counts[u]
 
 
+def test_heavy_users_among_many_light_ones(spark):
+    n = F.col("id") % 50
+    user = F.when(n < 2, F.concat(F.lit("heavy"), n)).otherwise(F.col("id").cast("string"))
+    events = spark.range(1_000_000).select(user.alias("user_id"))
+    found = {r["user_id"]: r["events_est"] for r in sketches.heavy_users(events).collect()}
+    assert found.keys() == {"heavy0", "heavy1"}
+    assert all(abs(n - 20_000) <= 200 for n in found.values())
+    assert sketches.heavy_users(events.limit(0)).count() == 0
+
+
 def test_lag_quantiles_within_rank_error(spark, folder, ref_bronze):
     kept = bf.dedup(ref_bronze[bf.status(ref_bronze) == "inside"])
     kept = kept[kept["event_ts"].notna()]
