@@ -10,6 +10,8 @@ from barriopulse.workspace import new_run_folder
 #: A word is a run of anything but ASCII white space.
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 ASCII_SPACE = " \t\n\x0b\x0c\r"
+#: Up to so many rows of a few numbers are sent to all tasks rather than shuffling the texts.
+MAX_BROADCAST_ROWS = 1_000_000
 
 
 def stored(df: DataFrame, label: str) -> DataFrame:
@@ -23,6 +25,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+def broadcast_if_few(numbers: DataFrame) -> DataFrame:
+    """``numbers``, a stored table of a few numeric columns, marked for broadcasting if its counted rows are few."""
+    return F.broadcast(numbers) if numbers.count() <= MAX_BROADCAST_ROWS else numbers
+
+
 def word_count(text: Column) -> Column:
     """Number of words in a text; 0 for null."""
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN)).cast("long")

@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from barriopulse.llm.frames import stored, uniform
+from barriopulse.llm.frames import broadcast_if_few, stored, uniform
 
 #: Documents that one group of the reduction tree settles.
 GROUP = 64
@@ -183,11 +183,11 @@ def mix(docs: DataFrame, source: str = "source", size: str = "size", key: str =
         .where((fraction > 0) & (F.col("w") > 0))
         .select("u.source", "unit", "w", fraction.alias("p"))
     )
-    extra = round_by_size(open_units, seed).withColumnRenamed("unit", "_unit")
+    extra = round_by_size(open_units, seed).where("extra = 1").withColumnRenamed("unit", "_unit")
     rates = rates.select(F.col("source").alias("_source"), "source_size", "target", F.col("whole").alias("_whole"))
     return (
         docs.join(rates, F.col(source).eqNullSafe(F.col("_source")))
-        .join(extra, "_unit", "left")
+        .join(broadcast_if_few(extra), "_unit", "left")
         .withColumn("copies", F.col("_whole") + F.coalesce("extra", F.lit(0)))
         .drop("_unit", "_source", "_whole", "extra")
     )

@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barriopulse.llm.components import components
-from barriopulse.llm.frames import stored
+from barriopulse.llm.frames import broadcast_if_few, stored
 from barriopulse.llm.prefixtree import PrefixTree
 from barriopulse.llm.shingles import Shingler, mixed
 
@@ -30,8 +30,6 @@ FREQUENT = 100_000
 #: N-grams that one task compares at a time.
 CELL = 4_000_000
 CELL_KEY = ("root", "band", "low", "high")
-#: Up to so many document numbers are sent to all tasks rather than shuffling the texts.
-MAX_BROADCAST_ROWS = 1_000_000
 
 
 def prefix_length(n: int, percent: int) -> int:
@@ -152,10 +150,8 @@ def _cells(sets: DataFrame, percent: int) -> DataFrame:
 
 def whole_sets(docs: DataFrame, cells: DataFrame, key: str, text: str, words: int) -> DataFrame:
     """The whole n-gram sets of the documents named in ``cells``, beside their cells: node (the set's id), grams."""
-    if cells.count() <= MAX_BROADCAST_ROWS:
-        cells = F.broadcast(cells)
     read = docs.select(F.col(key).cast("long").alias("doc_id"), F.col(text).alias("text"))
-    read = read.join(cells, F.col("doc_id").eqNullSafe(F.col("member"))).select(*CELL_KEY, "text")
+    read = read.join(broadcast_if_few(cells), F.col("doc_id").eqNullSafe(F.col("member"))).select(*CELL_KEY, "text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shingler = Shingler(words)
