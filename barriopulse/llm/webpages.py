@@ -1,7 +1,7 @@
 """Main text of web pages by consensus: pages of a host vote on where its articles lie.
 
-Each page scores its own containers and votes for the best one's path of tags and
-classes. The path with most votes in a host is then used to extract all of
+Each page votes for the path, of tags and classes, of the smallest container that holds its
+heading and nearly all of its text. The path with most votes in a host is then used to extract all of
 its pages, so that a page with a long menu or a short article is read like its siblings.
 """
 
@@ -11,6 +11,7 @@ import html as references
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 from typing import NamedTuple
 
 import pandas as pd
@@ -43,6 +44,8 @@ NOISE_WORDS = frozenset(
     "disqus footer masthead menu modal navbar navigation newsletter notice popup promo recommended related replies share sharing "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
+#: An article's container holds at least this share of the page's unlinked text.
+NEARLY_ALL = 0.95
 
 
 class Piece(NamedTuple):
@@ -51,6 +54,7 @@ class Piece(NamedTuple):
     text: str
     containers: tuple[str, ...]
     linked: bool
+    heading: bool
 
 
 class _Element(NamedTuple):
@@ -59,6 +63,7 @@ class _Element(NamedTuple):
     containers: tuple[str, ...]
     noise: bool
     linked: bool
+    heading: bool
 
 
 def _opened(name: str, attributes: str, parent: _Element) -> _Element:
@@ -67,22 +72,22 @@ def _opened(name: str, attributes: str, parent: _Element) -> _Element:
     noise = parent.noise or name in NOISE_TAGS or (name == "header" and not in_article)
     noise = noise or (name != "body" and bool(words & NOISE_WORDS)) or bool(attributes and HIDDEN.search(attributes))
     if name not in CONTAINERS:
-        return _Element(name, parent.path, parent.containers, noise, parent.linked or name == "a")
+        return _Element(name, parent.path, parent.containers, noise, parent.linked or name == "a", parent.heading or name == "h1")
     found = CLASS.search(attributes) if attributes else None
     classes = sorted({re.sub(r"\d+", "#", c) for c in found[1].strip("\"'").lower().split()}) if found else []
     path = "/".join(filter(None, (parent.path, ".".join([name, *classes]))))
-    return _Element(name, path, (*parent.containers, path), noise, parent.linked)
+    return _Element(name, path, (*parent.containers, path), noise, parent.linked, parent.heading)
 
 
 def pieces(page: str) -> Iterator[Piece | None]:
     """The page's text outside noise, in order; None where a block ends."""
-    stack = [_Element("", "", ("",), False, False)]
+    stack = [_Element("", "", ("",), False, False, False)]
     at = 0
     while True:
         tag = MARKUP.search(page, at)
         text = page[at : tag.start() if tag else len(page)]
         if text and not stack[-1].noise:
-            yield Piece(references.unescape(text), stack[-1].containers, stack[-1].linked)
+            yield Piece(references.unescape(text), stack[-1].containers, stack[-1].linked, stack[-1].heading)
         if not tag:
             return
         at = tag.end()
@@ -115,19 +120,32 @@ def _end_implied(stack: list[_Element], name: str) -> None:
             return
 
 
+def _length(text: str) -> int:
+    return len("".join(text.split()))
+
+
 def best_container(page: str | None) -> str | None:
-    """Path of the container with most text of its own; links count against it. None without text.
+    """Path of the smallest container that holds the page's article. None without unlinked text.
 
-    A piece of text counts in full for the container that holds it and half for the one around that.
+    That is the one with nearly all unlinked text and every unlinked h1. If it is a part of an
+    article element, that element is taken, so that articles of one and of several parts agree.
     """
-    scores: dict[str, float] = defaultdict(float)
+    sizes: dict[str, int] = defaultdict(int)
+    headings: dict[str, int] = defaultdict(int)
+    around: dict[str, tuple[str, ...]] = {}
     for piece in pieces(page or ""):
-        if piece:
-            weight = len("".join(piece.text.split())) * (-1 if piece.linked else 1)
-            for path, share in zip(reversed(piece.containers), (1.0, 0.5)):
-                scores[path] += weight * share
-    best = max(scores, key=lambda path: (scores[path], path), default="")
-    return best if scores and scores[best] > 0 else None
+        if piece and not piece.linked and (size := _length(piece.text)):
+            for path in piece.containers:
+                sizes[path] += size
+                headings[path] += piece.heading
+                around.setdefault(path, piece.containers)
+    if not sizes:
+        return None
+    whole = [path for path in sizes if sizes[path] >= NEARLY_ALL * sizes[""] and headings[path] == headings[""]]
+    best = max(whole, key=lambda path: (around[path].index(path), path))
+    chain = around[best][: around[best].index(best) + 1]
+    inside = (inner for outer, inner in pairwise(chain) if re.match(r"/?article(?![^.])", inner[len(outer) :]))
+    return next(inside, best)
 
 
 def main_text(page: str | None, path: str | None) -> str:

@@ -152,6 +152,20 @@ def test_pages_follow_their_hosts_consensus(spark):
     assert (found[10], found[11], found[12]) == ("", "plain", "")
 
 
+def test_articles_of_several_containers_stay_whole(spark):
+    # Made-up articles.
+    parts = '<section class="intro">{0}</section><section class="body">{1}</section><section class="end">{0}</section>'
+    parts = parts.format("lead " * 50, "body " * 200)
+    beside = f'<div class="page"><h1>Title</h1><div class="content">{"text " * 300}</div></div><div class="legal">(c)</div>'
+    single = f'<article class="w-1/2"><section class="body">{"only " * 90}</section></article>'
+    rows = [(1, "//parts.org", f'<article class="w-1/2">{parts}</article>'), (2, "//plain.org", f'<div class="post">{parts}</div>')]
+    rows += [(3, "//beside.org", beside), *((i, "//parts.org", single) for i in range(4, 9))]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string")
+    found = {r["page_id"]: r["main_text"].split() for r in webpages.extract_main_text(pages).collect()}
+    assert found[1] == found[2] == ["lead"] * 50 + ["body"] * 200 + ["lead"] * 50
+    assert found[3] == ["Title"] + ["text"] * 300
+
+
 def test_patterns_find_personal_data():
     # Made-up addresses and numbers.
     text = "é a@b.c_x@y.org, 10.0.0.256, 10.0.0.1; 4111 1111 1111 1111, 4111111111111112, +1 (555) 010-9999 @ +1 2"
