@@ -11,6 +11,7 @@ import html as references
 import re
 from collections import defaultdict
 from collections.abc import Iterator
+from functools import lru_cache
 from itertools import pairwise
 from typing import NamedTuple
 
@@ -37,17 +38,32 @@ INLINE = frozenset(
 CONTAINERS = frozenset("article body div main section td".split())
 #: Opening one of these ends an open one of the same group, when its end tag was left out.
 ENDS_ITSELF = {"li": "li", "dt": "dd", "dd": "dd", "tr": "tr", "td": "td", "th": "td", "option": "option"}
-#: Elements and words in class, id or role that mark what is not the article.
+#: Elements, and words in class, id or role, that mark what is not the article.
 NOISE_TAGS = frozenset("aside button dialog footer form head menu nav select svg".split())
 NOISE_WORDS = frozenset(
     "ad ads advert advertisement advertising banner breadcrumb breadcrumbs comment comments consent contentinfo cookie cookies "
     "disqus footer masthead menu modal navbar navigation newsletter notice popup promo recommended related replies share sharing "
     "sidebar social sponsor sponsored subscribe widget".split()
 )
+#: Words that a name of noise may have besides, as in "comments-area"; others tell of the layout, as in "has-sidebar".
+PLACE_WORDS = frozenset(
+    "area bar block bottom box btn button buttons center container content entry feed form global google group holder icons inner item "
+    "items left level links list main mobile nav outer overlay page panel post posts primary right secondary section site slot "
+    "text thread top unit wrap wrapper".split()
+)
+#: Readers' comments can be longer than the article.
+COMMENT_WORDS = frozenset("comment comments disqus replies".split())
 #: An article's container holds at least this share of the page's unlinked text.
 NEARLY_ALL = 0.95
 
 
+class Doubt(NamedTuple):
+    """An element that is noise by its name, unless it turns out to hold the article."""
+
+    at: int
+    comments: bool
+
+
 class Piece(NamedTuple):
     """Text within one run of inline markup, and the paths of the containers around it."""
 
@@ -55,6 +71,7 @@ class Piece(NamedTuple):
     containers: tuple[str, ...]
     linked: bool
     heading: bool
+    doubts: tuple[Doubt, ...]
 
 
 class _Element(NamedTuple):
@@ -64,30 +81,61 @@ class _Element(NamedTuple):
     noise: bool
     linked: bool
     heading: bool
+    doubts: tuple[Doubt, ...]
 
 
-def _opened(name: str, attributes: str, parent: _Element) -> _Element:
-    words = {w for value in NAMES.findall(attributes) for w in re.split(r"[^a-z]+", value.lower())} if attributes else set()
+@lru_cache(100_000)
+def _noise_words(attributes: str) -> frozenset[str]:
+    """Noise words of the classes, ids and roles that say nothing else."""
+    names = (name for value in NAMES.findall(attributes) for name in value.strip("\"'").lower().split())
+    words = (set(re.findall(r"[a-z]+", name)) for name in names)
+    return frozenset().union(*(each & NOISE_WORDS for each in words if each <= NOISE_WORDS | PLACE_WORDS))
+
+
+def _opened(name: str, attributes: str, parent: _Element, at: int) -> _Element:
     in_article = any("article" in c or "main" in c for c in parent.containers)
     noise = parent.noise or name in NOISE_TAGS or (name == "header" and not in_article)
-    noise = noise or (name != "body" and bool(words & NOISE_WORDS)) or bool(attributes and HIDDEN.search(attributes))
+    noise = noise or bool(attributes and HIDDEN.search(attributes))
+    words = _noise_words(attributes) if attributes and name != "body" else None
+    doubts = (*parent.doubts, Doubt(at, bool(words & COMMENT_WORDS))) if words else parent.doubts
+    linked, heading = parent.linked or name == "a", parent.heading or name == "h1"
     if name not in CONTAINERS:
-        return _Element(name, parent.path, parent.containers, noise, parent.linked or name == "a", parent.heading or name == "h1")
+        return _Element(name, parent.path, parent.containers, noise, linked, heading, doubts)
     found = CLASS.search(attributes) if attributes else None
     classes = sorted({re.sub(r"\d+", "#", c) for c in found[1].strip("\"'").lower().split()}) if found else []
     path = "/".join(filter(None, (parent.path, ".".join([name, *classes]))))
-    return _Element(name, path, (*parent.containers, path), noise, parent.linked, parent.heading)
+    return _Element(name, path, (*parent.containers, path), noise, linked, heading, doubts)
 
 
-def pieces(page: str) -> Iterator[Piece | None]:
-    """The page's text outside noise, in order; None where a block ends."""
-    stack = [_Element("", "", ("",), False, False, False)]
+def pieces(page: str) -> list[Piece | None]:
+    """The page's text outside noise, in order; None where a block ends.
+
+    An element with a name of noise is kept if it holds most of the page's unlinked
+    text; one named after comments must hold an h1, too.
+    """
+    found = list(_parsed(page))
+    doubts = {doubt for piece in found if piece for doubt in piece.doubts}
+    if not doubts:
+        return found
+    titled = {doubt for piece in found if piece and piece.heading for doubt in piece.doubts}
+    noise = {doubt for doubt in doubts if doubt.comments} - titled
+    sizes: dict[Doubt | None, int] = defaultdict(int)
+    for piece in found:
+        if piece and not piece.linked and noise.isdisjoint(piece.doubts):
+            for held in (None, *piece.doubts):
+                sizes[held] += _length(piece.text)
+    noise |= {doubt for doubt in doubts if 2 * sizes[doubt] <= sizes[None]}
+    return [piece for piece in found if piece is None or noise.isdisjoint(piece.doubts)]
+
+
+def _parsed(page: str) -> Iterator[Piece | None]:
+    stack = [_Element("", "", ("",), False, False, False, ())]
     at = 0
     while True:
         tag = MARKUP.search(page, at)
         text = page[at : tag.start() if tag else len(page)]
         if text and not stack[-1].noise:
-            yield Piece(references.unescape(text), stack[-1].containers, stack[-1].linked, stack[-1].heading)
+            yield Piece(references.unescape(text), stack[-1].containers, *stack[-1][4:])
         if not tag:
             return
         at = tag.end()
@@ -106,7 +154,7 @@ def pieces(page: str) -> Iterator[Piece | None]:
         elif name not in VOID:
             if name not in INLINE:
                 _end_implied(stack, name)
-            stack.append(_opened(name, tag[3], stack[-1]))
+            stack.append(_opened(name, tag[3], stack[-1], at))
 
 
 def _end_implied(stack: list[_Element], name: str) -> None:
@@ -153,7 +201,7 @@ def main_text(page: str | None, path: str | None) -> str:
 
     White space becomes single spaces; blocks are joined by one space.
     """
-    found = list(pieces(page or ""))
+    found = pieces(page or "")
     if path is None or not any(p and path in p.containers for p in found):
         path = best_container(page)
     if path is None:

@@ -166,6 +166,24 @@ def test_articles_of_several_containers_stay_whole(spark):
     assert found[3] == ["Title"] + ["text"] * 300
 
 
+@pytest.mark.parametrize("layout", ["site-content has-sidebar", "main no-sidebar", "post with-comments", "right-sidebar", "widget Blog"])
+def test_layout_classes_do_not_hide_the_article(layout):
+    # A made-up page.
+    block = '<div class="elementor-widget-container"><p>{}</p></div>'
+    noise = '<div class="{}"><p>noise of the page</p></div>'
+    blocks = "".join(block.format(f"part {i} of the text") for i in range(5))
+    around = "".join(map(noise.format, ("comments-area", "sidebar", "site-footer", "widget widget_text")))
+    page = f'<body><div class="{layout}"><h1>Title</h1>{blocks}{around}</div></body>'
+    expected = " ".join(["Title", *(f"part {i} of the text" for i in range(5))])
+    assert webpages.main_text(page, webpages.best_container(page)) == expected
+
+
+def test_comments_longer_than_the_article_stay_out():
+    # A made-up page.
+    page = f'<div class="post"><h1>T</h1><p>short</p></div><div id="comments"><p>{"me too " * 99}</p></div>'
+    assert webpages.main_text(page, webpages.best_container(page)) == "T short"
+
+
 def test_patterns_find_personal_data():
     # Made-up addresses and numbers.
     text = "é a@b.c_x@y.org, 10.0.0.256, 10.0.0.1; 4111 1111 1111 1111, 4111111111111112, +1 (555) 010-9999 @ +1 2"
