@@ -2,10 +2,19 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from barriopulse.llm.frames import stored
+from barriopulse.llm.shingles import Shingler
+
+#: Lowest hashes of three-word passages that stand for a page when its text is compared.
+SKETCH = 32
+#: A page with at least this share of common passages is taken for a near copy.
+COPIED = 0.8
 
 
 def _lines(text: Column) -> Column:
@@ -16,24 +25,55 @@ def _fingerprint(line: Column) -> Column:
     return F.xxhash64(F.btrim(line, F.lit(" \t\r\x0b\x0c")))
 
 
+@F.arrow_udf(T.ArrayType(T.LongType()))
+def _sketch(texts: pa.Array) -> pa.Array:
+    lowest = [grams[:SKETCH].view(np.int64) for grams in map(np.sort, Shingler(3).sets(texts))]
+    return pa.array(lowest, pa.list_(pa.int64()))
+
+
+def _with_copies_marked(contents: DataFrame, max_share: float, min_pages: int) -> DataFrame:
+    """``contents`` with ``copied``: whether nearly all of a page's text is on many other pages of its host.
+
+    A page with a common menu has passages of its own besides; one of many near copies has few.
+    """
+    totals = contents.groupBy("host").agg(F.count("*").alias("n_pages"))
+    passages = contents.select("host", F.explode("sketch").alias("passage")).groupBy("host", "passage").agg(F.count("*").alias("n"))
+    # A passage that near copies share is missing from the sketches of some, so fewer pages suffice than for a line.
+    common = (
+        passages.where(F.col("n") >= min_pages / 2)
+        .alias("c")
+        .join(totals.alias("t"), F.col("c.host").eqNullSafe(F.col("t.host")))
+        .where(F.col("n") > max_share / 4 * F.col("n_pages"))
+        .groupBy("c.host")
+        .agg(F.collect_list("passage").alias("_common"))
+    )
+    common = stored(common.withColumnRenamed("host", "_host"), "common-passages")
+    joined = contents.join(common, F.col("host").eqNullSafe(F.col("_host")), "left")
+    share = F.size(F.array_intersect("sketch", "_common")) / F.size("sketch")
+    copied = F.when(F.col("_common").isNotNull() & (F.size("sketch") > 0), share >= COPIED).otherwise(False)
+    return joined.select("host", "lines", copied.alias("copied"))
+
+
 def boilerplate_lines(pages: DataFrame, host: str, text: str, max_share: float, min_pages: int) -> DataFrame:
     """Per host, the fingerprints of lines on more than ``max_share`` of its pages: host, lines.
 
-    Identical copies of a page count as one page, so a page that was crawled
-    many times is not taken for boilerplate. Since every listed line is on more
+    Identical copies of a page count as one page, and so do all near copies in a
+    host together, so a page that was crawled many times, or an article in many
+    versions, is not taken for boilerplate. Since every listed line is on more
     than ``max_share`` of the pages, a host has at most (lines per page) /
     ``max_share`` of them.
     """
     contents = (
         pages.where(F.col(text).isNotNull())
-        .select(F.col(host).alias("host"), F.xxhash64(text).alias("content"), _lines(F.col(text)).alias("lines"))
-        .select("host", "content", F.array_distinct(F.transform("lines", _fingerprint)).alias("lines"))
+        .select(F.col(host).alias("host"), F.xxhash64(text).alias("content"), _lines(F.col(text)).alias("lines"), _sketch(text).alias("sketch"))
+        .select("host", "content", F.array_distinct(F.transform("lines", _fingerprint)).alias("lines"), "sketch")
         .groupBy("host", "content")
-        .agg(F.first("lines").alias("lines"))
+        .agg(F.first("lines").alias("lines"), F.first("sketch").alias("sketch"))
     )
-    contents = stored(contents, "page-lines")
-    totals = contents.groupBy("host").agg(F.count("*").alias("n_pages"))
-    counts = contents.select("host", F.explode("lines").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
+    contents = _with_copies_marked(stored(contents, "page-lines"), max_share, min_pages)
+    n_different = F.count_if(~F.col("copied")) + F.max(F.col("copied").cast("int"))
+    totals = contents.groupBy("host").agg(n_different.alias("n_pages"))
+    counts = contents.select("host", "copied", F.explode("lines").alias("line")).groupBy("host", "line").agg(n_different.alias("n"))
     blank = F.xxhash64(F.lit(""))
     return (
         counts.where((F.col("n") >= min_pages) & (F.col("line") != blank))
@@ -51,7 +91,7 @@ def drop_boilerplate(
     """``pages`` with boilerplate lines cut out of ``text``, and ``dropped_lines``, how many were cut.
 
     A line is boilerplate when it is on at least ``min_pages`` pages of its host
-    and on more than ``max_share`` of them. Lines are compared without leading
+    and on more than ``max_share`` of them, where copies and near copies count once. Lines are compared without leading
     and trailing blanks; blank lines always stay. Pages without a host form one
     host. A null text stays null with 0 dropped lines; a text of boilerplate
     alone becomes empty. An input column called ``dropped_lines`` is replaced.

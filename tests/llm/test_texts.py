@@ -25,6 +25,19 @@ def test_line_dedup_drops_only_lines_shared_by_the_host(spark):
     assert got[300] == (None, 0) and got[301] == ("", 0)
 
 
+def test_near_copies_of_an_article_keep_their_lines(spark):
+    # Made-up pages: a third are versions of one article, each with a word of its own in one line.
+    article = [" ".join(f"w{n}x{k}" for k in range(20)) for n in range(10)]
+    rows = []
+    for i in range(90):
+        lines = list(article) if i % 3 == 0 else [" ".join(f"p{i}n{n}x{k}" for k in range(9)) for n in range(4)]
+        if i % 3 == 0:
+            lines[i // 3 % 10] = lines[i // 3 % 10].replace("x7 ", f"x7v{i} ")
+        rows.append((i, "\n".join(["Menu of the whole site", *lines]), "a"))
+    got = {r["doc_id"]: r["text"] for r in linededup.drop_boilerplate(spark.createDataFrame(rows, DOCS)).collect()}
+    assert got == {i: text.split("\n", 1)[1] for i, text, _ in rows}
+
+
 def test_repeated_words_agree_with_a_plain_count():
     words = [b"%d" % (i % 11) for i in range(40)] + [b"x%d" % i for i in range(50)] + [b"1", b"2"] * 9
     times = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))
