@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A longer dialogue is cut into parts of this many turn numbers, each a sample of its own.
+#: A longer dialogue is cut into parts of this many turns, each a sample of its own.
 TURNS_PER_PART = 256
 UNNAMED = "unknown"
 
@@ -33,7 +33,7 @@ def _spans(messages: Column) -> Column:
 
 
 def rotate_perspectives(turns: DataFrame, context_roles: tuple[str, ...] = ("system",)) -> DataFrame:
-    """Render every conversation once per participant.
+    """Render every conversation, or every part of a long one, once per participant.
 
     ``turns`` has conv_id, turn, role and text. In the sample of a participant,
     their own turns are the assistant's and everyone else's are users' with a
@@ -42,25 +42,24 @@ def rotate_perspectives(turns: DataFrame, context_roles: tuple[str, ...] = ("sys
     dialogue) and spans (where each turn's content lies in the text, in
     characters, and ``learn``: true for the speaker's own turns, the loss mask).
 
-    Turns are ordered by turn number, then role and text; repeated turns are all
-    rendered. A dialogue is cut into parts of ``TURNS_PER_PART`` turn numbers, so no row
-    grows without bound; turns without a number form a part -1. A null role is the participant
+    Turns are ordered by turn number, then role and text, those without a number last; repeated turns are all
+    rendered. A dialogue is cut after every ``TURNS_PER_PART`` turns, so that samples stay
+    short. Each part begins with all context turns of the parts before it, which ``n_turns``
+    includes, but not with what participants said there. It is rendered for those who speak in it. A null role is the participant
     "unknown", a null text is empty. A conversation of context turns alone gives no row.
     """
-    role = F.coalesce("role", F.lit(UNNAMED))
-    said = turns.select(
-        "conv_id",
-        F.coalesce(F.floor(F.col("turn") / TURNS_PER_PART), F.lit(-1)).cast("long").alias("part"),
-        F.struct("turn", role.alias("role"), F.coalesce("text", F.lit("")).alias("text")).alias("said"),
-    )
-    parts = said.groupBy("conv_id", "part").agg(F.array_sort(F.collect_list("said")).alias("said"))
-    speakers = (
-        said.where(~F.col("said.role").isin(*context_roles))
-        .select("conv_id", F.col("said.role").alias("speaker"))
-        .distinct()
+    role, text = F.coalesce("role", F.lit(UNNAMED)).alias("role"), F.coalesce("text", F.lit("")).alias("text")
+    in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
+    said = turns.select("conv_id", "turn", role, text).withColumn("place", F.row_number().over(in_order) - 1)
+    parts = (
+        said.groupBy("conv_id", F.floor(F.col("place") / TURNS_PER_PART).alias("part"))
+        .agg(F.array_sort(F.collect_list(F.struct("place", "role", "text"))).alias("said"))
+        .withColumn("context", F.filter("said", lambda turn: turn["role"].isin(*context_roles)))
     )
-    parts, speakers = parts.alias("p"), speakers.alias("s")
-    paired = parts.join(speakers, F.col("p.conv_id").eqNullSafe(F.col("s.conv_id")))
+    before = Window.partitionBy("conv_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = parts.withColumn("earlier", F.flatten(F.collect_list("context").over(before)))
+    speakers = F.array_except(F.transform("said", lambda turn: turn["role"]), F.array(*map(F.lit, context_roles)).cast("array<string>"))
+    paired = parts.select("conv_id", "part", F.concat("earlier", "said").alias("said"), F.explode(speakers).alias("speaker"))
 
     def message(turn: Column) -> Column:
         own, context = turn["role"] == F.col("speaker"), turn["role"].isin(*context_roles)
@@ -70,7 +69,7 @@ def rotate_perspectives(turns: DataFrame, context_roles: tuple[str, ...] = ("sys
             turn["text"].alias("content"),
         )
 
-    return paired.select("p.conv_id", "part", "speaker", F.transform("said", message).alias("messages")).select(
+    return paired.select("conv_id", "part", "speaker", F.transform("said", message).alias("messages")).select(
         "conv_id",
         "part",
         "speaker",

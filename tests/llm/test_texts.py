@@ -74,6 +74,16 @@ def test_long_dialogues_are_cut_into_parts(spark):
     assert sorted((r["part"], r["n_turns"], r["speaker"]) for r in rows) == [(0, 256, "unknown"), (1, 256, "unknown"), (2, 88, "unknown")]
 
 
+def test_parts_repeat_the_context_and_skip_silent_speakers(spark):
+    # A made-up dialogue with timestamps for turn numbers.
+    rows = [(1, 0, "system", "Be kind"), *((1, 1000 * i, "ann" if i < 200 else "bob", f"t{i}") for i in range(1, 300)), (1, None, "bob", "end")]
+    rendered = chat.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    got = {(r["part"], r["speaker"]): r for r in rendered}
+    assert {key: r["n_turns"] for key, r in got.items()} == {(0, "ann"): 256, (0, "bob"): 256, (1, "bob"): 46}
+    assert got[1, "bob"]["text"].startswith("<|system|>\nBe kind\n<|assistant|>\nt256\n")
+    assert got[1, "bob"]["text"].endswith("t299\n<|assistant|>\nend\n")
+
+
 def test_shards_are_balanced_and_numbered_without_gaps(spark):
     docs = spark.range(3000).select(F.col("id").alias("doc_id"), F.repeat(F.lit("x"), (F.col("id") % 90).cast("int")).alias("text"))
     rows = sharding.assign_shards(docs.unionByName(docs.limit(1).select(F.lit(None).alias("doc_id"), F.lit(None).alias("text"))), 7).collect()
