@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from barriopulse.llm import bpe, chat, linededup, mixing, neighbours, ngramjoin, pii, quality, sharding, webpages
+from barriopulse.llm import bpe, chat, linededup, mixing, neighbours, ngramjoin, pii, quality, secrets, sharding, webpages, whitening
 from barriopulse.llm.frames import word_count
 
 
@@ -102,3 +102,26 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Components of documents whose sets of four-word shingles are at least 85 % similar."""
     return ngramjoin.near_duplicates(_documents(spark, data_dir), words=4, percent=85)
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts and places of secrets in every document: by pattern, and by the names that literals are assigned to."""
+    found = secrets.find_secrets(_documents(spark, data_dir).select("doc_id", "text")).drop("text")
+
+    def joined(spans: Column | str) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    patterns = F.filter("secrets", lambda span: span["kind"] != "literal")
+    return found.select("doc_id", *map(count, secrets.KINDS[:3]), F.sha2(joined(patterns), 256).alias("base_sha256"), joined("secrets").alias("spans"))
+
+
+def whitened_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first eight principal components of every embedding, scaled to variance 1.
+
+    ``deviation`` is null where it does not fit into a long.
+    """
+    vectors = spark.read.parquet(f"{data_dir}/embeddings.parquet").select("vec_id", whitening.fixed_point(F.col("embedding")).alias("vector"))
+    return whitening.whiten(vectors).withColumn("deviation", F.col("deviation").try_cast("long"))
