@@ -40,7 +40,9 @@ BEYOND_LATIN = re.compile("[^\0-ɏ]")
 #: Distinct words that a task counts at a time, or that a worker keeps the ids of.
 MEMORY_WORDS = 300_000
 #: Characters of text that are encoded together.
-BLOCK = 4_000_000
+BLOCK = 500_000
+#: Rows that are sent on together, so that results of a whole batch never pile up.
+ROWS = 1000
 #: Words of up to so many bytes are merged together with others of their length.
 SHORT = 32
 
@@ -257,6 +259,12 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", n
     return compile_lexicon(zip(words, Merger(vocabulary).merge(words)))
 
 
+def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for start in range(0, len(batch), ROWS):
+            yield batch.slice(start, ROWS)
+
+
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", n_words: int = 100_000) -> DataFrame:
     """``docs`` with ``tokens``: the text's ids as little-endian unsigned 32-bit integers, one after the other.
 
@@ -272,7 +280,7 @@ def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", n_words: in
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _worker_encoder(name, shared)
-        for batch in batches:
+        for batch in _slices(batches):
             texts = batch.column(batch.schema.get_field_index(text))
             tokens = pa.array(encoder.encode(value.as_py() or "" for value in texts), pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns, tokens], [*batch.schema.names, "tokens"])
@@ -292,7 +300,7 @@ def decode(encoded: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.__getitem__
-        for batch in batches:
+        for batch in _slices(batches):
             column = batch.column(batch.schema.get_field_index("tokens"))
             texts = [
                 b"".join(map(token, np.frombuffer(ids.as_py() or b"", "<u4").tolist())).decode("utf-8", "replace") for ids in column

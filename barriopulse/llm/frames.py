@@ -30,6 +30,14 @@ def broadcast_if_few(numbers: DataFrame) -> DataFrame:
     return F.broadcast(numbers) if numbers.count() <= MAX_BROADCAST_ROWS else numbers
 
 
+def unused_name(df: DataFrame, name: str) -> str:
+    """``name``, or the first of _name, __name and so on that no column of ``df`` has."""
+    taken = {column.lower() for column in df.columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def word_count(text: Column) -> Column:
     """Number of words in a text; 0 for null."""
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD_PATTERN)).cast("long")

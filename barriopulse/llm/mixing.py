@@ -163,9 +163,10 @@ def mix(docs: DataFrame, source: str = "source", size: str = "size", key: str =
     equal in key, source and size are taken together or not at all. Input columns
     with the names of added ones are replaced.
     """
-    docs = docs.drop("source_size", "target", "copies").withColumn("_unit", F.xxhash64(key, source, size))
+    docs = docs.drop("source_size", "target", "copies").alias("d")
+    unit = F.xxhash64(*(F.col(f"d.{name}") for name in (key, source, size)))
     units = stored(
-        docs.groupBy(F.col(source).alias("source"), F.col("_unit").alias("unit")).agg(F.sum(size).cast("double").alias("w")),
+        docs.groupBy(F.col(source).alias("source"), unit.alias("unit")).agg(F.sum(size).cast("double").alias("w")),
         "mix-units",
     )
     sources = units.groupBy("source").agg(F.sum("w").cast("long").alias("source_size"))
@@ -183,17 +184,17 @@ def mix(docs: DataFrame, source: str = "source", size: str = "size", key: str =
         .where((fraction > 0) & (F.col("w") > 0))
         .select("u.source", "unit", "w", fraction.alias("p"))
     )
-    extra = round_by_size(open_units, seed).where("extra = 1").withColumnRenamed("unit", "_unit")
-    rates = rates.select(F.col("source").alias("_source"), "source_size", "target", F.col("whole").alias("_whole"))
+    extra = broadcast_if_few(round_by_size(open_units, seed).where("extra = 1")).alias("e")
+    copies = F.col("r.whole") + F.coalesce("e.extra", F.lit(0))
     return (
-        docs.join(rates, F.col(source).eqNullSafe(F.col("_source")))
-        .join(broadcast_if_few(extra), "_unit", "left")
-        .withColumn("copies", F.col("_whole") + F.coalesce("extra", F.lit(0)))
-        .drop("_unit", "_source", "_whole", "extra")
+        docs.join(rates.alias("r"), F.col(f"d.{source}").eqNullSafe(F.col("r.source")))
+        .join(extra, unit == F.col("e.unit"), "left")
+        .select("d.*", "r.source_size", "r.target", copies.alias("copies"))
     )
 
 
 def take_copies(mixed: DataFrame) -> DataFrame:
     """The mix itself: every document as many times as ``copies`` says."""
-    repeated = mixed.where("copies > 0").withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    return repeated.drop("_copy")
+    return mixed.where("copies > 0").select("*", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("copy")).select(
+        *(mixed[c] for c in mixed.columns)
+    )

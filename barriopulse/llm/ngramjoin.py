@@ -28,7 +28,7 @@ from barriopulse.llm.shingles import Shingler, mixed
 #: N-grams moved to the end of the order. Any order gives the same links; this bounds what every task is sent.
 FREQUENT = 100_000
 #: N-grams that one task compares at a time.
-CELL = 4_000_000
+CELL = 2_000_000
 CELL_KEY = ("root", "band", "low", "high")
 
 

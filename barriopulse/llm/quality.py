@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -30,15 +29,16 @@ def repeated_words(words: list[bytes], size: int = WINDOW) -> int:
     twins = np.flatnonzero(mixed[order[1:]] == mixed[order[:-1]])
     if not len(twins):
         return 0
-    # Equal hashes only nominate windows; the words themselves decide.
+    # Equal hashes only nominate windows; the words themselves, numbered, decide.
     nominated = np.unique(np.concatenate([order[twins], order[twins + 1]]))
-    windows = {int(i): tuple(words[i : i + size]) for i in nominated}
-    times = Counter(windows.values())
-    edges = np.zeros(len(words) + 1, np.int64)
-    for start, window in windows.items():
-        if times[window] > 1:
-            edges[start] += 1
-            edges[start + size] -= 1
+    numbers = {word: i for i, word in enumerate(words)}
+    numbered = np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
+    nominated = nominated[np.lexsort([numbered[nominated + k] for k in range(size)])]
+    equal = np.ones(len(nominated) - 1, bool)
+    for k in range(size):
+        equal &= numbered[nominated[1:] + k] == numbered[nominated[:-1] + k]
+    repeated = nominated[np.append(equal, False) | np.append(False, equal)]
+    edges = np.bincount(repeated, minlength=len(words) + 1) - np.bincount(repeated + size, minlength=len(words) + 1)
     return int(np.count_nonzero(np.cumsum(edges)))
 
 
@@ -109,11 +109,7 @@ def judge(docs: DataFrame, host: str = "source", text: str = "text", max_failure
     with the names of added ones are replaced.
     """
     verdicts = stored(host_verdicts(measure(docs.select(host, text), text), host, max_failure_rate), "host-verdicts")
-    verdicts = verdicts.select(F.col("host").alias("_host"), "failure_rate", F.col("host_kept").alias("_host_kept"))
-    measured = measure(docs.drop("failure_rate", "kept", "_host", "_host_kept"), text)
-    kept: Column = ~F.col("base_failed") & F.coalesce("_host_kept", F.lit(True))
-    return (
-        measured.join(verdicts, F.col(host).eqNullSafe(F.col("_host")), "left")
-        .withColumn("kept", kept)
-        .drop("_host", "_host_kept")
-    )
+    measured = measure(docs.drop("failure_rate", "kept"), text).alias("d")
+    kept: Column = ~F.col("d.base_failed") & F.coalesce("v.host_kept", F.lit(True))
+    joined = measured.join(verdicts.alias("v"), F.col(f"d.{host}").eqNullSafe(F.col("v.host")), "left")
+    return joined.select("d.*", "v.failure_rate", kept.alias("kept"))

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barriopulse.llm import bpe, chat, linededup, mixing, neighbours, ngramjoin, pii, quality, secrets, sharding, webpages, whitening
-from barriopulse.llm.frames import word_count
+from barriopulse.llm.frames import stored, word_count
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,9 +51,12 @@ def slot_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Token counts and digests of every document's token ids and of the text decoded from them."""
+    """Token counts and digests of every document's token ids and of the text decoded from them.
+
+    The tokens are stored in between, so that no task runs an encoder and a decoder at once.
+    """
     encoded = bpe.encode(_documents(spark, data_dir).select("doc_id", "text"), tokenizer_file()).drop("text")
-    return bpe.decode(encoded, tokenizer_file()).select(
+    return bpe.decode(stored(encoded, "tokens"), tokenizer_file()).select(
         "doc_id",
         (F.octet_length("tokens") / 4).cast("long").alias("n_tokens"),
         F.sha2("tokens", 256).alias("ids_sha256"),

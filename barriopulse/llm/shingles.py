@@ -12,7 +12,7 @@ BASE = np.uint64(0x9E3779B97F4A7C15)
 #: BASE times this is 1, modulo 2**64.
 INVERSE = np.uint64(pow(int(BASE), -1, 1 << 64))
 #: Bytes of text hashed together.
-BLOCK = 1 << 21
+BLOCK = 1 << 18
 
 
 def mixed(x: np.ndarray) -> np.ndarray:

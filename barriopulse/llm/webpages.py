@@ -22,10 +22,11 @@ from pyspark.sql import types as T
 
 from barriopulse.llm.frames import stored
 
-MARKUP = re.compile(r"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^"'>]|"[^"]*"|'[^']*')*+)>|<[!?][^>]*+>""", re.S)
-NAMES = re.compile(r"""(?<![\w-])(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-CLASS = re.compile(r"""(?<![\w-])class\s*=\s*("[^"]*"|'[^']*'|[^\s"'>]+)""", re.I)
-HIDDEN = re.compile(r"(?<![\w-])hidden(?![\w-])|display\s*:\s*none", re.I)
+#: An attribute as browsers read it: a stray quote is a name, and a value without quotes may hold some.
+ATTRIBUTE = r"""[^\s/>=][^\s/>=]*(?:\s*=\s*(?:"[^"]*"|'[^']*'|[^\s"'>][^\s>]*))?"""
+MARKUP = re.compile(rf"""<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[\s/=]+|{ATTRIBUTE})*+)>|<[!?][^>]*+>""", re.S)
+PARTS = re.compile(r"""([^\s/>=][^\s/>=]*)(?:\s*=\s*("[^"]*"|'[^']*'|[^\s"'>][^\s>]*))?""")
+INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 
 #: Elements whose content is no markup.
 RAW = frozenset("script style textarea title noscript iframe xmp template".split())
@@ -51,6 +52,10 @@ PLACE_WORDS = frozenset(
     "items left level links list main mobile nav outer overlay page panel post posts primary right secondary section site slot "
     "text thread top unit wrap wrapper".split()
 )
+#: Those that tell of the content, so that any name with one of them is noise, as "newsletter-signup".
+TELLING_WORDS = frozenset(
+    "ad ads advert advertisement advertising consent cookie cookies newsletter promo recommended related sponsor sponsored subscribe".split()
+)
 #: Readers' comments can be longer than the article.
 COMMENT_WORDS = frozenset("comment comments disqus replies".split())
 #: An article's container holds at least this share of the page's unlinked text.
@@ -85,24 +90,34 @@ class _Element(NamedTuple):
 
 
 @lru_cache(100_000)
-def _noise_words(attributes: str) -> frozenset[str]:
-    """Noise words of the classes, ids and roles that say nothing else."""
-    names = (name for value in NAMES.findall(attributes) for name in value.strip("\"'").lower().split())
-    words = (set(re.findall(r"[a-z]+", name)) for name in names)
-    return frozenset().union(*(each & NOISE_WORDS for each in words if each <= NOISE_WORDS | PLACE_WORDS))
+def _attributes(tag: str) -> dict[str, str]:
+    """Values in lower case, without quotes, by name; of a repeated name, the first counts."""
+    found: dict[str, str] = {}
+    for name, value in PARTS.findall(tag):
+        found.setdefault(name.lower(), (value[1:-1] if value[:1] in ("'", '"') else value).lower())
+    return found
+
+
+@lru_cache(100_000)
+def _noise_words(tag: str) -> frozenset[str]:
+    """Noise words of the classes, ids and roles that say nothing else, or that tell of the content."""
+    attributes = _attributes(tag)
+    names = (name for key in ("class", "id", "role") for name in attributes.get(key, "").split())
+    words = [set(re.findall(r"[a-z]+", name)) for name in names]
+    return frozenset().union(*(each & (NOISE_WORDS if each <= NOISE_WORDS | PLACE_WORDS else TELLING_WORDS) for each in words))
 
 
 def _opened(name: str, attributes: str, parent: _Element, at: int) -> _Element:
     in_article = any("article" in c or "main" in c for c in parent.containers)
     noise = parent.noise or name in NOISE_TAGS or (name == "header" and not in_article)
-    noise = noise or bool(attributes and HIDDEN.search(attributes))
+    named = _attributes(attributes) if attributes else {}
+    noise = noise or "hidden" in named or bool(INVISIBLE.search(named.get("style", "")))
     words = _noise_words(attributes) if attributes and name != "body" else None
     doubts = (*parent.doubts, Doubt(at, bool(words & COMMENT_WORDS))) if words else parent.doubts
     linked, heading = parent.linked or name == "a", parent.heading or name == "h1"
     if name not in CONTAINERS:
         return _Element(name, parent.path, parent.containers, noise, linked, heading, doubts)
-    found = CLASS.search(attributes) if attributes else None
-    classes = sorted({re.sub(r"\d+", "#", c) for c in found[1].strip("\"'").lower().split()}) if found else []
+    classes = sorted({re.sub(r"\d+", "#", c) for c in named.get("class", "").split()})
     path = "/".join(filter(None, (parent.path, ".".join([name, *classes]))))
     return _Element(name, path, (*parent.containers, path), noise, linked, heading, doubts)
 
@@ -244,7 +259,6 @@ def extract_main_text(pages: DataFrame, url: str = "url", html: str = "html") ->
     without a host vote together. An input column called ``main_text`` is replaced.
     """
     paths = stored(consensus_paths(pages, url, html), "host-paths")
-    paths = paths.select(F.col("host").alias("_host"), F.col("path").alias("_path"))
-    pages = pages.drop("main_text", "_host", "_path")
-    joined = pages.join(paths, host_of(F.col(url)) == F.col("_host"), "left")
-    return joined.withColumn("main_text", _main_text(F.col(html), F.col("_path"))).drop("_host", "_path")
+    pages = pages.drop("main_text").alias("p")
+    joined = pages.join(paths.alias("w"), host_of(F.col(f"p.{url}")) == F.col("w.host"), "left")
+    return joined.select("p.*", _main_text(F.col(f"p.{html}"), F.col("w.path")).alias("main_text"))

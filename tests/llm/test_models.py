@@ -178,6 +178,20 @@ def test_layout_classes_do_not_hide_the_article(layout):
     assert webpages.main_text(page, webpages.best_container(page)) == expected
 
 
+@pytest.mark.parametrize("tag", ['p data-title="The hidden valley"', 'p class="hidden md:block"', 'p class="a""', "p data-a=it's", 'p title="a > b"'])
+def test_attributes_are_read_like_browsers_do(tag):
+    # A made-up page.
+    page = f'<article><{tag}>the whole text</p><p hidden>no</p><p style="color:red; display: none">no</p></article>'
+    assert webpages.main_text(page, webpages.best_container(page)) == "the whole text"
+
+
+@pytest.mark.parametrize("name", ["newsletter-signup", "related-articles", "promo-rail", "cookie-bar"])
+def test_blocks_named_after_other_content_stay_out(name):
+    # A made-up page.
+    page = f'<article class="has-related-articles"><p>{"text " * 40}</p><div class="{name}"><p>see this too</p></div></article>'
+    assert webpages.main_text(page, webpages.best_container(page)).split() == ["text"] * 40
+
+
 def test_comments_longer_than_the_article_stay_out():
     # A made-up page.
     page = f'<div class="post"><h1>T</h1><p>short</p></div><div id="comments"><p>{"me too " * 99}</p></div>'

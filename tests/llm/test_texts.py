@@ -38,12 +38,31 @@ def test_near_copies_of_an_article_keep_their_lines(spark):
     assert got == {i: text.split("\n", 1)[1] for i, text, _ in rows}
 
 
+@pytest.mark.parametrize("own", [1, 3, 10])
+def test_pages_that_are_mostly_menu_lose_it(spark, own):
+    menu = [f"Menu entry {k} of the site" for k in range(40)]
+    lines = {i: [f"own line {k} of page {i}" for k in range(own)] for i in range(200)}
+    docs = spark.createDataFrame([(i, "\n".join(menu + text), "a") for i, text in lines.items()], DOCS).withColumn("host", F.lit("clash"))
+    got = {r["doc_id"]: (r["text"], r["dropped_lines"]) for r in linededup.drop_boilerplate(docs).collect()}
+    assert got == {i: ("\n".join(text), 40) for i, text in lines.items()}
+
+
+def test_columns_with_the_names_of_inner_ones_survive(spark):
+    docs = spark.createDataFrame([(i, "some words here", "a") for i in range(9)], DOCS).withColumn("size", F.lit(3))
+    names = ["_host", "host", "extra", "whole", "unit", "items", "path", "_words", "copy"]
+    docs = docs.withColumns({name: F.lit(f"own {name}") for name in names})
+    results = [linededup.drop_boilerplate(docs), mixing.take_copies(mixing.mix(docs)), quality.judge(docs)]
+    for rows in (result.collect() for result in results):
+        assert rows and all(row[name] == f"own {name}" for row in rows for name in names)
+
+
 def test_repeated_words_agree_with_a_plain_count():
     words = [b"%d" % (i % 11) for i in range(40)] + [b"x%d" % i for i in range(50)] + [b"1", b"2"] * 9
     times = Counter(tuple(words[i : i + 8]) for i in range(len(words) - 7))
     covered = {i + k for i in range(len(words) - 7) if times[tuple(words[i : i + 8])] > 1 for k in range(8)}
     assert quality.repeated_words(words) == len(covered) > 0
     assert quality.repeated_words(words[:8]) == 0
+    assert quality.repeated_words([b"one"] * 300_000) == 300_000
 
 
 def test_hosts_that_mostly_fail_lose_their_good_documents(spark):
