@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from barriopulse.llm import bpe, linededup, mixing, ngramjoin, quality
-from barriopulse.llm.frames import stored, word_count
+from barriopulse.llm.frames import stored, unused_name, word_count
 from barriopulse.llm.queries import tokenizer_file
 
 Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
@@ -41,8 +41,8 @@ def without_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 def mixed_to_weights(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents left out, kept or repeated up to three times, so that sources come near their target shares."""
-    sized = docs.withColumn("_words", word_count(F.col("text")))
-    return mixing.take_copies(mixing.mix(sized, size="_words")).select(docs.columns)
+    size = unused_name(docs, "words")
+    return mixing.take_copies(mixing.mix(docs.withColumn(size, word_count(F.col("text"))), size=size)).select(docs.columns)
 
 
 def encoded(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
