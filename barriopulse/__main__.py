@@ -20,7 +20,6 @@ from barriopulse.settings import PipelineSettings
 from barriopulse.sources.topic import TopicSource
 from barriopulse.sources.users import read_users_csv
 from barriopulse.sources.zones import read_zones_geojson
-from barriopulse.streaming.queries import ingest_bronze
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -65,8 +64,7 @@ def main(argv=None) -> None:
         first, last = dt.date.fromisoformat(args.first_date), dt.date.fromisoformat(args.last_date)
         backfill.backfill_dates(spark, paths, users, zones, first, last, settings)
     elif args.command == "stream":
-        q = ingest_bronze(spark, source, paths.bronze_stream, paths.checkpoint("bronze_ingest"), settings, available_now=False)
-        q.awaitTermination()
+        incremental.start_ingest(spark, source, paths, settings, available_now=False).awaitTermination()
 
 
 if __name__ == "__main__":

@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barriopulse.jobs import inputs
-from barriopulse.operators import metrics, reports, rules, sketches
+from barriopulse.operators import metrics, movements, reports, rules, sketches
 from barriopulse.operators.dedup import dedup_events
 from barriopulse.operators.joins import skew_safe_left_join
 from barriopulse.operators.silver import accepted, with_calendar
 from barriopulse.operators.spatial import locate_zones
+from barriopulse.operators.users import resolve_users
 from barriopulse.schemas import SILVER_COLUMNS, USER_COLUMNS
 
 S = inputs.DEFAULTS
@@ -161,6 +162,27 @@ def approx_unique_users_by_comuna_week(spark: SparkSession, data_dir: str) -> Da
     return sketches.estimate_users(weekly, ("week_start", "comuna"))
 
 
+def _placed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deduplicated pings with their calendar columns and neighbourhood."""
+    events = with_calendar(inputs.deduplicated(spark, data_dir), time_zone=S.time_zone)
+    return locate_zones(events, inputs.zones(spark, data_dir), S)
+
+
+def zone_hourly_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pings per neighbourhood and event hour in one batch, the yardstick for the streaming counts."""
+    return movements.zone_hourly_rollup(_placed(spark, data_dir))
+
+
+def zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Movements between neighbourhoods: where each one's visitors come from."""
+    return movements.zone_flows(_placed(spark, data_dir))
+
+
+def residents_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users who live in each neighbourhood, by customer tier, with homes inferred from night pings."""
+    return movements.residents_by_zone(_placed(spark, data_dir), resolve_users(inputs.users(spark, data_dir)))
+
+
 # Reference SQL (DuckDB dialect, over the three input tables) for the rankings above.
 def _ranked_sql(source: str, order: str, columns: str, k: int) -> str:
     return f"""

@@ -10,8 +10,14 @@ from barriopulse.operators import bronze as bronze_ops
 from barriopulse.operators import silver as silver_ops
 from barriopulse.operators import validation
 from barriopulse.operators import reports
-from barriopulse.operators.silver import build_silver
+from barriopulse.operators.dedup import dedup_events
+from barriopulse.operators.joins import skew_safe_left_join
+from barriopulse.operators.silver import accepted
+from barriopulse.operators.spatial import locate_zones
 from barriopulse.operators.validation import has_required, in_box, reject_reasons as reasons
+from barriopulse.schemas import BRONZE_SCHEMA
+from barriopulse.sources.tables import read_table
+from barriopulse.workspace import new_run_folder
 
 S = inputs.DEFAULTS
 
@@ -39,10 +45,12 @@ def duplicate_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row: how many pings were read, rejected at each check, deduplicated, left without user or zone.
 
-    Three aggregates (over Bronze, over Silver and over the user export) are
-    combined through scalar subqueries; no rows reach the driver.
+    The topic is decoded once, into a stored table that both halves of the funnel read. Silver is
+    not built for its counts: an event gives as many Silver rows as its user has records.
     """
-    bronze = inputs.bronze(spark, data_dir)
+    stored = new_run_folder(spark, "funnel-bronze")
+    inputs.bronze(spark, data_dir).write.parquet(stored)
+    bronze = read_table(spark, stored, BRONZE_SCHEMA)
     users = inputs.users(spark, data_dir)
     required = has_required(S.required_fields)
     inside = in_box(S.lat_range, S.lon_range)
@@ -53,28 +61,29 @@ def quality_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(required & inside).alias("inside"),
         F.count_if(required & ~inside).alias("outside"),
     )
-    known = users.select("user_id").distinct().withColumn("_known", F.lit(True))
-    silver = build_silver(bronze, users, inputs.zones(spark, data_dir), S).join(known, "user_id", "left")
-    s = silver.agg(
-        F.count_distinct("event_id").alias("deduplicated"),
-        F.count(F.lit(1)).alias("silver_rows"),
-        F.count_if(F.col("_known").isNull()).alias("orphans"),
-        F.count_if(F.col("barrio").isNull()).alias("unlocated"),
+    records = users.groupBy("user_id").agg(F.count("*").alias("records"))
+    events = locate_zones(dedup_events(accepted(bronze, S)), inputs.zones(spark, data_dir), S).select("user_id", "barrio")
+    rows = F.coalesce("records", F.lit(1))
+    kept = skew_safe_left_join(events, records, "user_id", S.max_broadcast_rows).agg(
+        F.count("*").alias("deduplicated"),
+        F.coalesce(F.sum(rows), F.lit(0)).alias("silver_rows"),
+        F.count_if(F.col("records").isNull()).alias("orphans"),
+        F.coalesce(F.sum(F.when(F.col("barrio").isNull(), rows)), F.lit(0)).alias("unlocated"),
     )
-    n_users = users.select(F.count(F.lit(1))).scalar()
-    sv = s.select(F.struct("deduplicated", "silver_rows", "orphans", "unlocated")).scalar()
+    n_users = users.select(F.count("*")).scalar()
+    kept = kept.select(F.struct("*")).scalar()
     return counts.select(
         "rows_read",
         "valid",
         "invalid",
         "inside",
         "outside",
-        sv["deduplicated"].alias("deduplicated"),
-        (F.col("inside") - sv["deduplicated"]).alias("duplicates_removed"),
+        kept["deduplicated"].alias("deduplicated"),
+        (F.col("inside") - kept["deduplicated"]).alias("duplicates_removed"),
         n_users.alias("users_loaded"),
-        sv["silver_rows"].alias("silver_rows"),
-        sv["orphans"].alias("orphans"),
-        sv["unlocated"].alias("unlocated"),
+        kept["silver_rows"].alias("silver_rows"),
+        kept["orphans"].alias("orphans"),
+        kept["unlocated"].alias("unlocated"),
     )
 
 

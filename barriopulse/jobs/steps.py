@@ -59,6 +59,11 @@ def user_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
     return users_ops.user_cohorts(inputs.users(spark, data_dir))
 
 
+def resolve_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean record per user, so that joining it to events repeats none."""
+    return users_ops.resolve_users(inputs.users(spark, data_dir))
+
+
 def user_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return users_ops.user_key_conflicts(inputs.users(spark, data_dir))
 

@@ -20,6 +20,7 @@ from barriopulse.streaming import queries as sq
 from barriopulse.workspace import new_run_folder
 
 S = inputs.DEFAULTS
+REJECT_TABLES = ("rejected_schema", "rejected_geo")
 
 
 def _twice(start) -> None:
@@ -59,6 +60,16 @@ def stream_silver_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, f"{root}/geo_events_enriched", SILVER_SCHEMA, S.table_format)
 
 
+def stream_silver_enrich_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the streaming enrichment quarantined, across a restart: both reject tables."""
+    root = new_run_folder(spark, "stream-rejects")
+    bronze = _streamed_bronze(spark, data_dir, root)
+    users, zones = inputs.users(spark, data_dir), inputs.zones(spark, data_dir)
+    _twice(lambda: sq.enrich_stream(bronze, users, zones, root, f"{root}/_checkpoints", S))
+    tables = [read_table(spark, f"{root}/{name}", BRONZE_SCHEMA).select(F.lit(name).alias("reject_table"), "*") for name in REJECT_TABLES]
+    return tables[0].unionAll(tables[1])
+
+
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     root = new_run_folder(spark, "stream-dedup")
     bronze = _streamed_bronze(spark, data_dir, root)

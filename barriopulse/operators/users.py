@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from barriopulse.functions.bands import age_band
@@ -29,6 +29,30 @@ def join_users(events: DataFrame, users: DataFrame, settings: PipelineSettings =
     )
 
 
+def tier_name(recorded: Column) -> Column:
+    """The customer tier by its proper name if it differs only in case, outer spaces or decomposed accents, else as recorded."""
+    folded = F.replace(F.lower(F.trim(recorded)), F.lit("a\u0301"), F.lit("á"))
+    known = F.lit(None).cast("string")
+    for tier in KNOWN_TIERS:
+        known = F.when(folded == tier.lower(), tier).otherwise(known)
+    return F.coalesce(known, recorded)
+
+
+def resolve_users(users: DataFrame, limits: tuple[int, int] = AGE_BAND_LIMITS) -> DataFrame:
+    """One clean record per user id, with ``n_records``, how many the export has.
+
+    The record with the greatest age is kept whole, since later exports show higher ages; ties go to
+    the smallest of the other columns in order, nulls first. Then the name loses outer spaces, the tier gets
+    its proper name and the age band follows the age. Joining the result multiplies no event.
+    """
+    others = [c for c in USER_COLUMNS if c not in ("user_id", "edad")]
+    order = F.struct(F.col("edad").isNull().alias("unknown"), (-F.col("edad")).alias("age"), *others)
+    kept = users.groupBy("user_id").agg(F.min(order).alias("r"), F.count("*").alias("n_records"))
+    age = -F.col("r.age")
+    clean = {"nombre": F.trim("r.nombre"), "edad": age, "rango_etario": age_band(age, limits), "segmento": tier_name(F.col("r.segmento"))}
+    return kept.select("user_id", *(clean.get(c, F.col(f"r.{c}")).alias(c) for c in USER_COLUMNS if c != "user_id"), "n_records")
+
+
 def orphan_events(events: DataFrame, users: DataFrame, settings: PipelineSettings = PipelineSettings()) -> DataFrame:
     """Events whose user id is on no user row; detected by key, not by a null attribute."""
     known = users.select("user_id").distinct().withColumn("_known", F.lit(True))
@@ -133,3 +157,21 @@ ORPHAN_EVENTS_SQL = f"""
 SELECT e.event_id, e.user_id FROM ({_DEDUP}) e
 WHERE NOT EXISTS (SELECT 1 FROM app_users u WHERE u.user_id = e.user_id)
 """
+
+RESOLVE_USERS_SQL = """
+SELECT user_id, trim(nombre, ' ') AS nombre, edad,
+       CASE WHEN edad IS NULL THEN NULL WHEN edad <= 30 THEN 'Joven' WHEN edad <= 55 THEN 'Adulto' ELSE 'Senior' END AS rango_etario,
+       genero,
+       CASE nfc_normalize(lower(trim(segmento, ' ')))
+         WHEN 'premium' THEN 'Premium' WHEN 'estándar' THEN 'Estándar' WHEN 'básico' THEN 'Básico' ELSE segmento END AS segmento,
+       fecha_alta, provincia, n_records
+FROM (
+  SELECT *, CAST(count(*) OVER (PARTITION BY user_id) AS BIGINT) AS n_records, row_number() OVER (
+    PARTITION BY user_id
+    ORDER BY edad DESC NULLS LAST, nombre NULLS FIRST, rango_etario NULLS FIRST, genero NULLS FIRST,
+             segmento NULLS FIRST, fecha_alta NULLS FIRST, provincia NULLS FIRST
+  ) AS place
+  FROM app_users
+)
+WHERE place = 1
+"""

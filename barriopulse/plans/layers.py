@@ -11,8 +11,9 @@ from __future__ import annotations
 import datetime as dt
 import logging
 from dataclasses import dataclass
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -20,6 +21,7 @@ from barriopulse.operators import metrics, rules
 from barriopulse.operators.bronze import to_bronze
 from barriopulse.operators.silver import build_silver, silver_report
 from barriopulse.operators.validation import has_required, in_box
+from barriopulse.plans.merges import supersede_merge
 from barriopulse.schemas import (
     BRONZE_COLUMNS,
     BRONZE_SCHEMA,
@@ -39,6 +41,12 @@ logger = logging.getLogger(__name__)
 
 GOLD_TABLES = ("metrics_by_barrio", "metrics_by_segment_hour", "metrics_by_age_weekday", "campaign_recommendations")
 
+#: Names the rejects of a full rebuild, beside those of merged slices.
+REBUILD = "rebuild"
+#: Small tables beside the layers: what batches have loaded of the topic, and what has been compacted.
+LOADED_OFFSETS = "partition int, until long"
+COMPACTIONS = "number int, folder string, newest long"
+
 TABLE_SCHEMAS: dict[str, T.StructType] = {
     "geo_events": BRONZE_SCHEMA,
     "rejected_schema": BRONZE_SCHEMA,
@@ -92,39 +100,68 @@ def read_layer(spark: SparkSession, paths: LayerPaths, name: str, settings: Pipe
 def ingest_batch(
     spark: SparkSession, source: TopicSource, paths: LayerPaths, settings: PipelineSettings = PipelineSettings()
 ) -> DataFrame:
-    """Read the whole topic as a bounded batch and append it to Bronze; returns the appended rows."""
-    bronze = to_bronze(read_topic(spark, source), settings.time_zone)
+    """Read the topic as a bounded batch and append it to Bronze; returns the appended rows.
+
+    The offsets that it reached are kept, so that a later batch, and then the stream, go on from there. Once the stream
+    has begun, there is nothing left for a batch to load.
+    """
+    if table_exists(spark, paths.bronze_stream, settings.table_format):
+        raise ValueError("this lake ingests its topic incrementally; batches load history before that")
+    loaded = loaded_offsets(spark, paths)
+    reached = read_topic(spark, source, loaded).groupBy("partition").agg((F.max("offset") + 1).alias("until"))
+    reached = {row["partition"]: row["until"] for row in reached.collect()}
+    bronze = to_bronze(read_topic(spark, source, loaded, loaded | reached), settings.time_zone)
     sinks.append_bronze(bronze, paths.bronze, settings.table_format)
+    if reached:
+        record = spark.createDataFrame(list(reached.items()), LOADED_OFFSETS).coalesce(1)
+        record.write.mode("append").parquet(paths.table("_loaded_offsets"))
     return bronze
 
 
+def loaded_offsets(spark: SparkSession, paths: LayerPaths) -> dict[int, int]:
+    """By partition of the topic, the first offset that no batch has loaded; one entry per partition."""
+    table = paths.table("_loaded_offsets")
+    if not table_exists(spark, table):
+        return {}
+    rows = spark.read.schema(LOADED_OFFSETS).parquet(table).groupBy("partition").agg(F.max("until").alias("until")).collect()
+    return {row["partition"]: row["until"] for row in rows}
+
+
+def latest_compaction(spark: SparkSession, paths: LayerPaths) -> Row | None:
+    """Number and folder of the latest compaction, and the time of the newest file that went into it."""
+    table = paths.table("_compactions")
+    if not table_exists(spark, table):
+        return None
+    return spark.read.schema(COMPACTIONS).parquet(table).orderBy(F.desc("number")).first()
+
+
 def all_bronze(
     spark: SparkSession,
     paths: LayerPaths,
     first_date: dt.date | None = None,
     last_date: dt.date | None = None,
     settings: PipelineSettings = PipelineSettings(),
+    with_file: bool = False,
 ) -> DataFrame:
     """Every ingested message once, whether a bounded read or the checkpointed stream brought it in.
 
-    The two kinds of ingest keep folders of their own. A message that both have
-    read is in both; the batch table adds only what the stream lacks, such as
-    history that the topic no longer holds.
+    The two kinds of ingest keep folders of their own, and the stream begins where the batches
+    ended. After a compaction, its folder stands for all that was there before.
     """
     fmt = settings.table_format
+    compacted = latest_compaction(spark, paths)
+    parts = [(compacted["folder"] if compacted else paths.bronze, None), (paths.bronze_stream, compacted and compacted["newest"])]
     found = [
-        read_bronze(spark, path, first_date, last_date, fmt)
-        for path in (paths.bronze_stream, paths.bronze)
+        read_bronze(spark, path, first_date, last_date, fmt, newer_than, with_file)
+        for path, newer_than in parts
         if table_exists(spark, path, fmt)
     ]
-    if len(found) == 2:
-        return found[0].unionAll(found[1].exceptAll(found[0]))
-    return found[0] if found else read_bronze(spark, paths.bronze, first_date, last_date, fmt)
+    return reduce(DataFrame.unionAll, found) if found else read_bronze(spark, paths.bronze, first_date, last_date, fmt)
 
 
 def replace_rejects(rejects: DataFrame, path: str, fmt: str) -> None:
     """Replace a whole reject table, with the folder layout to which merged slices add theirs."""
-    rejects = rejects.select(*BRONZE_COLUMNS, F.lit("rebuild").alias("slice"))
+    rejects = rejects.select(*BRONZE_COLUMNS, F.lit(REBUILD).alias("slice"))
     sinks.replace_table(rejects, path, ("slice",), fmt)
 
 
@@ -144,6 +181,7 @@ def refresh_silver(
     fmt = settings.table_format
     if bronze is None:
         bronze = all_bronze(spark, paths, settings=settings)
+    supersede_merge(spark, paths.root)
     required = has_required(settings.required_fields)
     inside = in_box(settings.lat_range, settings.lon_range)
     replace_rejects(bronze.filter(~required), paths.rejected_schema, fmt)

@@ -42,14 +42,22 @@ def read_bronze(
     first_date: dt.date | str | None = None,
     last_date: dt.date | str | None = None,
     fmt: str = "parquet",
+    newer_than: int | None = None,
+    with_file: bool = False,
 ) -> DataFrame:
     """The Bronze table, optionally limited to an inclusive range of UTC event dates.
 
+    ``newer_than`` leaves out files that were written up to that time (microseconds since 1970)
+    without opening them. ``with_file`` adds each row's data file as ``file``.
+
     The range is also expressed on the year/month/day partition columns so that
     the scan skips folders outside it, a day wider since they may follow another
     time zone; rows with a null event time never match.
     """
-    df = read_table(spark, path, BRONZE_SCHEMA, fmt)
+    df = spark.read.format(fmt).schema(BRONZE_SCHEMA).load(path)
+    if newer_than is not None:
+        df = df.filter(F.col("_metadata.file_modification_time") > F.timestamp_micros(F.lit(newer_than)))
+    df = df.select(*BRONZE_SCHEMA.names, *([F.col("_metadata.file_path").alias("file")] if with_file else []))
     if first_date is None and last_date is None:
         return df
     lo = dt.date.fromisoformat(str(first_date)) if first_date is not None else None

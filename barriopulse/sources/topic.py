@@ -78,8 +78,13 @@ def read_topic(
     return _offset_filter(df, start_offsets, end_offsets).select(*ENVELOPE_COLUMNS)
 
 
-def read_topic_stream(spark: SparkSession, source: TopicSource, max_per_trigger: int | None = None) -> DataFrame:
-    """Unbounded read of the topic from its earliest offset, for Structured Streaming."""
+def read_topic_stream(
+    spark: SparkSession, source: TopicSource, max_per_trigger: int | None = None, start_offsets: dict[int, int] | None = None
+) -> DataFrame:
+    """Unbounded read of the topic, for Structured Streaming.
+
+    Messages before the start offset of their partition are skipped; partitions without one are read from the beginning.
+    """
     if source.is_kafka:
         reader = (
             spark.readStream.format("kafka")
@@ -99,7 +104,7 @@ def read_topic_stream(spark: SparkSession, source: TopicSource, max_per_trigger:
     df = reader.load() if source.is_kafka else reader.load(source.path)
     if not source.is_kafka and source.topic:
         df = df.filter(F.col("topic") == source.topic)
-    return df.select(*ENVELOPE_COLUMNS)
+    return _offset_filter(df, start_offsets, None).select(*ENVELOPE_COLUMNS)
 
 
 def _kafka_offsets(topic: str, offsets: dict[int, int] | None, default: str) -> str:

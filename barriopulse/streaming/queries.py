@@ -23,9 +23,15 @@ def _trigger(writer, available_now: bool, interval: str | None):
     return writer.trigger(processingTime=interval or "1 minute")
 
 
-def bronze_stream(spark: SparkSession, source: TopicSource, settings: PipelineSettings = PipelineSettings(), max_per_trigger=None) -> DataFrame:
+def bronze_stream(
+    spark: SparkSession,
+    source: TopicSource,
+    settings: PipelineSettings = PipelineSettings(),
+    max_per_trigger=None,
+    start_offsets: dict[int, int] | None = None,
+) -> DataFrame:
     """Bronze rows of the topic as an unbounded stream; no watermark, so nothing is dropped as late."""
-    return to_bronze(read_topic_stream(spark, source, max_per_trigger), settings.time_zone)
+    return to_bronze(read_topic_stream(spark, source, max_per_trigger, start_offsets), settings.time_zone)
 
 
 def bronze_table_stream(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
@@ -73,10 +79,11 @@ def ingest_bronze(
     settings: PipelineSettings = PipelineSettings(),
     available_now: bool = True,
     max_per_trigger=None,
+    start_offsets: dict[int, int] | None = None,
 ) -> StreamingQuery:
     """Continuously append the topic to Bronze, partitioned by event hour, each message once."""
     return start_file_sink(
-        bronze_stream(spark, source, settings, max_per_trigger), bronze_path, checkpoint, PARTITION_COLUMNS,
+        bronze_stream(spark, source, settings, max_per_trigger, start_offsets), bronze_path, checkpoint, PARTITION_COLUMNS,
         settings.table_format, available_now,
     )
 

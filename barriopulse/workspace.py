@@ -42,6 +42,11 @@ def shared_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[id(spark)]
 
 
+def fresh_name(label: str) -> str:
+    """A name for a table or folder that was never used before."""
+    return f"{label}-{uuid.uuid4().hex[:12]}"
+
+
 def new_run_folder(spark: SparkSession, label: str) -> str:
     """A fresh, never reused folder for one run's tables under the shared root."""
-    return f"{shared_root(spark)}/runs/{label}-{uuid.uuid4().hex[:12]}"
+    return f"{shared_root(spark)}/runs/{fresh_name(label)}"
