@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from barriopulse.plans.layers import COMPACTIONS, LayerPaths, all_bronze, latest_compaction
 from barriopulse.schemas import BRONZE_COLUMNS, PARTITION_COLUMNS
 from barriopulse.settings import PipelineSettings
-from barriopulse.sources.tables import table_exists
+from barriopulse.sources.tables import newest_file
 from barriopulse.workspace import fresh_name
 
 
@@ -42,12 +42,8 @@ def compact_bronze(
     Run it while no ingest is running. Replaced files are no longer read; a storage rule may remove them.
     """
     fmt = settings.table_format
-    newest = None
-    if table_exists(spark, paths.bronze_stream, fmt):
-        files = spark.read.format(fmt).load(paths.bronze_stream)
-        newest = files.agg(F.max(F.unix_micros("_metadata.file_modification_time"))).first()[0]
+    newest = newest_file(spark, paths.bronze_stream, fmt) or 0
     previous = latest_compaction(spark, paths)
-    newest = newest or (previous and previous["newest"]) or 0
     folder = f"{paths.root}/{fresh_name('geo_events_compacted')}"
     rows = _numbered_files(all_bronze(spark, paths, settings=settings), max_rows)
     rows = rows.repartition(*PARTITION_COLUMNS, "file").select(*BRONZE_COLUMNS)

@@ -188,11 +188,17 @@ def refresh_silver(
     replace_rejects(bronze.filter(required & ~inside), paths.rejected_geo, fmt)
     silver = build_silver(bronze, users, zones, settings)
     sinks.replace_table(silver, paths.silver, SILVER_PARTITION_COLUMNS, fmt)
+    report_silver(spark, paths, users, settings)
+    return read_table(spark, paths.silver, SILVER_SCHEMA, fmt)
+
+
+def report_silver(spark: SparkSession, paths: LayerPaths, users: DataFrame, settings: PipelineSettings = PipelineSettings()) -> None:
+    """Log and store how many events of stored Silver have an unknown user, and how many have no zone."""
+    fmt = settings.table_format
     silver = read_table(spark, paths.silver, SILVER_SCHEMA, fmt)
     sinks.replace_table(silver_report(silver, users), paths.table("silver_report"), (), fmt)
     report = spark.read.format(fmt).load(paths.table("silver_report")).first().asDict()
     logger.info("Silver: %(unknown_user_events)d events of unknown users, %(unlocated_events)d outside all zones", report)
-    return silver
 
 
 def gold_tables(silver: DataFrame, threshold: int = 1) -> dict[str, DataFrame]:

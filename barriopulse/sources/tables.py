@@ -74,5 +74,12 @@ def read_bronze(
     return df.filter(cond)
 
 
+def newest_file(spark: SparkSession, path: str, fmt: str = "parquet") -> int | None:
+    """When the table's newest file was written, in microseconds since 1970; None without a table or rows."""
+    if not table_exists(spark, path, fmt):
+        return None
+    return spark.read.format(fmt).load(path).agg(F.max(F.unix_micros("_metadata.file_modification_time"))).first()[0]
+
+
 def read_silver(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     return read_table(spark, path, SILVER_SCHEMA, fmt)

@@ -11,10 +11,11 @@ from barriopulse.functions.payload import decoded_payload
 from barriopulse.functions.timefields import parse_instant
 from barriopulse.jobs import inputs, quality
 from barriopulse.operators.bronze import to_bronze
+from barriopulse.operators import movements
 from barriopulse.operators.dedup import dedup_events
 from barriopulse.operators.silver import accepted
 from barriopulse.operators.spatial import locate_zones
-from barriopulse.plans import backfill, incremental, layers
+from barriopulse.plans import backfill, compaction, incremental, layers, versions
 from barriopulse.settings import PipelineSettings
 from barriopulse.sources.topic import TopicSource, publish, read_topic, read_topic_stream
 from barriopulse.streaming import queries as sq
@@ -30,14 +31,19 @@ def test_backfill_after_ingest_and_hourly_run_changes_nothing(spark, small_dir):
     paths, landing = layers.LayerPaths(f"{root}/lake"), f"{root}/landing"
     users, zones = inputs.users(spark, small_dir), inputs.zones(spark, small_dir)
     messages = inputs.messages(spark, small_dir)
-    old = messages.filter("offset % 3 = 0")
-    old.write.parquet(f"{root}/history")
-    messages.filter("offset % 3 > 0 OR offset % 2 = 0").write.parquet(landing)
-    layers.ingest_batch(spark, TopicSource(path=f"{root}/history"), paths)
+    # The topic still offers, in part, what batches have loaded of it.
+    for day in ("2026-08-10", "2026-08-14"):
+        messages.filter(F.col("timestamp") < day).write.parquet(f"{root}/history-{day}")
+        layers.ingest_batch(spark, TopicSource(path=f"{root}/history-{day}"), paths)
+    messages.filter(F.col("timestamp") > "2026-08-07").write.parquet(landing)
     incremental.hourly_run(spark, TopicSource(path=landing), paths, users, zones)
     full = inputs.silver(spark, small_dir)
     assert same(layers.read_layer(spark, paths, "geo_events_enriched"), full)
     assert layers.all_bronze(spark, paths).count() == messages.count()
+    plan = layers.all_bronze(spark, paths)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan, "the two kinds of ingest are read together without a comparison"
+    with pytest.raises(ValueError, match="incrementally"):
+        layers.ingest_batch(spark, TopicSource(path=landing), paths)
     backfill.backfill_dates(spark, paths, users, zones, dt.date(2026, 8, 10), dt.date(2026, 8, 16))
     assert same(layers.read_layer(spark, paths, "geo_events_enriched"), full)
     report = spark.read.parquet(paths.table("silver_report")).first()
@@ -71,6 +77,129 @@ def test_a_merge_that_stops_between_dates_can_be_retried(spark, small_dir, monke
         assert same(layers.read_layer(spark, paths, table), layers.read_layer(spark, expected, table)), table
 
 
+def test_merging_again_after_a_rebuild_and_a_backfill_changes_nothing(spark, small_dir):
+    root = new_run_folder(spark, "merge-again")
+    paths = layers.LayerPaths(f"{root}/lake")
+    users, zones = inputs.users(spark, small_dir), inputs.zones(spark, small_dir)
+    messages = inputs.messages(spark, small_dir).filter("timestamp < '2026-08-07'")
+    messages.write.parquet(f"{root}/topic")
+    layers.ingest_batch(spark, TopicSource(path=f"{root}/topic"), paths)
+    bronze = to_bronze(messages)
+    slices = {"1": bronze.filter("kafka_timestamp < '2026-08-05'"), "2": bronze.filter("kafka_timestamp >= '2026-08-05'")}
+    tables = ("geo_events_enriched", "rejected_schema", "rejected_geo")
+
+    def merge_all():
+        dates = [incremental.merge_slice(spark, part, name, paths, users, zones) for name, part in slices.items()]
+        return dates, {table: spark_rows(layers.read_layer(spark, paths, table)) for table in tables}
+
+    def check(after):
+        for table, rows in merged.items():
+            assert bag_diff(after[table], rows, list(rows.columns)).empty, table
+
+    _, merged = merge_all()
+    layers.refresh_silver(spark, paths, users, zones)
+    dates, after = merge_all()
+    check(after)
+    assert dates[0] == [] and dates[1], "only the latest slice returns its dates again"
+    backfill.backfill_dates(spark, paths, users, zones, dt.date(2026, 8, 4), dt.date(2026, 8, 6))
+    check(merge_all()[1])
+
+
+def test_incremental_runs_after_a_batch_load_equal_one_rebuild(spark, small_dir, monkeypatch):
+    root = new_run_folder(spark, "runs")
+    paths, landing = layers.LayerPaths(f"{root}/lake"), f"{root}/landing"
+    users, zones = inputs.users(spark, small_dir), inputs.zones(spark, small_dir)
+    messages = inputs.messages(spark, small_dir).filter("timestamp < '2026-08-12'")
+    messages.filter("timestamp < '2026-08-08'").write.parquet(landing)
+    source = TopicSource(path=landing)
+    layers.ingest_batch(spark, source, paths)
+    layers.refresh_layers(spark, paths, users, zones)
+
+    def stops(*args):
+        raise RuntimeError("the run stops here")
+
+    for first, last, fails in (("2026-08-08", "2026-08-10", True), ("2026-08-10", "2026-08-12", False)):
+        messages.filter(F.col("timestamp").between(first, last) & (F.col("timestamp") < last)).write.mode("append").parquet(landing)
+        if fails:
+            with monkeypatch.context() as patch:
+                patch.setattr(incremental, "refresh_metrics_for_dates", stops)
+                with pytest.raises(RuntimeError):
+                    incremental.merge_run(spark, source, paths, users, zones)
+        incremental.merge_run(spark, source, paths, users, zones)
+    assert incremental.merge_run(spark, source, paths, users, zones) == []
+    rebuilt = layers.LayerPaths(f"{root}/rebuilt")
+    layers.refresh_layers(spark, rebuilt, users, zones, bronze=to_bronze(messages))
+    for table in ("geo_events_enriched", "rejected_schema", "rejected_geo", "metrics_by_barrio"):
+        assert same(layers.read_layer(spark, paths, table), layers.read_layer(spark, rebuilt, table)), table
+    assert same(spark.read.parquet(paths.table("silver_report")), spark.read.parquet(rebuilt.table("silver_report")))
+
+
+def test_compaction_keeps_the_rows_and_later_ingest_goes_on(spark, small_dir, monkeypatch):
+    root = new_run_folder(spark, "compaction")
+    paths, landing = layers.LayerPaths(f"{root}/lake"), f"{root}/landing"
+    messages = inputs.messages(spark, small_dir).withColumn("part", F.ntile(6).over(Window.orderBy("timestamp", "partition", "offset")))
+    history = f"{root}/history"
+    messages.filter("part = 1").drop("part").write.parquet(history)
+    layers.ingest_batch(spark, TopicSource(path=history), paths)
+
+    def ingest(part):
+        messages.filter(F.col("part") == part).drop("part").write.mode("append").parquet(landing)
+        incremental.ingest_available(spark, TopicSource(path=landing), paths)
+
+    for part in (2, 3):
+        ingest(part)
+    before = spark_rows(layers.all_bronze(spark, paths))
+
+    def stops(*args):
+        raise RuntimeError("the run stops here")
+
+    with monkeypatch.context() as patch:
+        patch.setattr(spark, "createDataFrame", stops)
+        with pytest.raises(RuntimeError):
+            compaction.compact_bronze(spark, paths, max_rows=5)
+    assert layers.latest_compaction(spark, paths) is None
+    compaction.compact_bronze(spark, paths, max_rows=5)
+    assert bag_diff(spark_rows(layers.all_bronze(spark, paths)), before, list(before.columns)).empty
+    files = compaction.files_by_partition(spark, paths).collect()
+    assert all(r["n_files"] == -(-r["n_rows"] // 5) for r in files) and any(r["n_files"] > 1 for r in files)
+    for part in (4, 5, 6):
+        ingest(part)
+    assert same(layers.all_bronze(spark, paths), inputs.bronze(spark, small_dir))
+    compaction.compact_bronze(spark, paths)
+    assert same(layers.all_bronze(spark, paths), inputs.bronze(spark, small_dir))
+    assert {r["n_files"] for r in compaction.files_by_partition(spark, paths).collect()} == {1}
+
+
+def test_gold_versions_change_together(spark, small_dir, monkeypatch):
+    paths = layers.LayerPaths(new_run_folder(spark, "versions"))
+    silver = inputs.silver(spark, small_dir)
+    silver.write.parquet(paths.table("stored"))
+    silver = spark.read.parquet(paths.table("stored"))
+    with pytest.raises(ValueError):
+        versions.read_gold(spark, paths)
+    early = silver.filter("fecha < '2026-08-10'")
+    assert versions.publish_gold(spark, paths, early) == 1
+    with monkeypatch.context() as patch:
+        patch.setattr(layers.rules, "campaign_recommendations", None)
+        with pytest.raises(TypeError):
+            versions.publish_gold(spark, paths, silver)
+    assert same(versions.read_gold(spark, paths)["metrics_by_barrio"], layers.metrics.metrics_by_barrio(early))
+    assert versions.publish_gold(spark, paths, silver) == 2
+    for version, seen in ((1, early), (2, silver), (None, silver)):
+        found = versions.read_gold(spark, paths, version)
+        for name, want in layers.gold_tables(seen).items():
+            assert same(found[name], want), (version, name)
+
+
+def test_a_hot_user_is_paired_across_spans(spark):
+    # Pings every three hours for ten days, between two places, with one gap that is too long.
+    start = dt.datetime(2026, 8, 3, tzinfo=dt.timezone.utc)
+    rows = [("u", f"{i:03d}", "ab"[i % 2], start + dt.timedelta(hours=3 * i + 2 * (i > 40))) for i in range(80)]
+    rows += [("u", "x", None, start), ("u", "y", "a", None), ("v", "z", "b", start)]
+    flows = movements.zone_flows(spark.createDataFrame(rows, "user_id string, event_id string, barrio string, event_ts timestamp"))
+    assert {tuple(r) for r in flows.collect()} == {("a", "b", 39, 1), ("b", "a", 39, 1)}
+
+
 def test_published_drop_is_read_by_batch_and_stream_without_other_topics(spark):
     folder = new_run_folder(spark, "drop")
     messages = spark.createDataFrame([(b"a",), (b"b",)], "value binary")
