@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barriopulse.jobs import inputs
-from barriopulse.operators import metrics, movements, reports, rules, sketches
+from barriopulse.operators import metrics, movements, releases, reports, rules, sketches
 from barriopulse.operators.dedup import dedup_events
 from barriopulse.operators.joins import skew_safe_left_join
 from barriopulse.operators.silver import accepted, with_calendar
 from barriopulse.operators.spatial import locate_zones
 from barriopulse.operators.users import resolve_users
 from barriopulse.schemas import SILVER_COLUMNS, USER_COLUMNS
+from barriopulse.sources import sinks
+from barriopulse.sources.tables import read_table
+from barriopulse.workspace import new_run_folder
 
 S = inputs.DEFAULTS
 
@@ -178,6 +181,21 @@ def zone_flows(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements.zone_flows(_placed(spark, data_dir))
 
 
+def partner_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily neighbourhood counts for outside partners, with groups of fewer than ten people pooled."""
+    stored = new_run_folder(spark, "daily-visits")
+    releases.daily_visits(_placed(spark, data_dir)).write.parquet(stored)
+    return releases.partner_daily_counts(spark.read.parquet(stored))
+
+
+def dashboard_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replace the dashboard's table of events and distinct users at every level of detail, and read it back."""
+    table = f"{new_run_folder(spark, 'dashboard')}/dashboard_cube"
+    cube = releases.dashboard_cube(inputs.silver(spark, data_dir))
+    sinks.replace_table(cube, table)
+    return read_table(spark, table, cube.schema)
+
+
 def residents_by_zone(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users who live in each neighbourhood, by customer tier, with homes inferred from night pings."""
     return movements.residents_by_zone(_placed(spark, data_dir), resolve_users(inputs.users(spark, data_dir)))
