@@ -5,8 +5,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-#: A longer dialogue is cut into parts of this many turns, each a sample of its own.
-TURNS_PER_PART = 256
 UNNAMED = "unknown"
 
 
@@ -32,8 +30,8 @@ def _spans(messages: Column) -> Column:
     return F.aggregate(messages, start, add, lambda seen: seen["spans"])
 
 
-def rotate_perspectives(turns: DataFrame, context_roles: tuple[str, ...] = ("system",)) -> DataFrame:
-    """Render every conversation, or every part of a long one, once per participant.
+def rotate_perspectives(turns: DataFrame, context_roles: tuple[str, ...] = ("system",), turns_per_part: int | None = None) -> DataFrame:
+    """Render every conversation once per participant.
 
     ``turns`` has conv_id, turn, role and text. In the sample of a participant,
     their own turns are the assistant's and everyone else's are users' with a
@@ -43,16 +41,18 @@ def rotate_perspectives(turns: DataFrame, context_roles: tuple[str, ...] = ("sys
     characters, and ``learn``: true for the speaker's own turns, the loss mask).
 
     Turns are ordered by turn number, then role and text, those without a number last; repeated turns are all
-    rendered. A dialogue is cut after every ``TURNS_PER_PART`` turns, so that samples stay
-    short. Each part begins with all context turns of the parts before it, which ``n_turns``
-    includes, but not with what participants said there. It is rendered for those who speak in it. A null role is the participant
-    "unknown", a null text is empty. A conversation of context turns alone gives no row.
+    rendered. Dialogues of any length stay whole, as part 0, unless ``turns_per_part`` asks for
+    shorter samples: then they are cut after so many turns. Each part begins with all context turns
+    of the parts before it, which ``n_turns`` includes, but not with what participants said there,
+    and is rendered for those who speak in it. A null role is the participant "unknown", a null
+    text is empty; turns with a null conv_id form one conversation. One of context turns alone gives no row.
     """
     role, text = F.coalesce("role", F.lit(UNNAMED)).alias("role"), F.coalesce("text", F.lit("")).alias("text")
     in_order = Window.partitionBy("conv_id").orderBy(F.asc_nulls_last("turn"), "role", "text")
     said = turns.select("conv_id", "turn", role, text).withColumn("place", F.row_number().over(in_order) - 1)
+    part = F.floor(F.col("place") / turns_per_part) if turns_per_part else F.lit(0).cast("long")
     parts = (
-        said.groupBy("conv_id", F.floor(F.col("place") / TURNS_PER_PART).alias("part"))
+        said.groupBy("conv_id", part.alias("part"))
         .agg(F.array_sort(F.collect_list(F.struct("place", "role", "text"))).alias("said"))
         .withColumn("context", F.filter("said", lambda turn: turn["role"].isin(*context_roles)))
     )

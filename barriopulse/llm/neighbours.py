@@ -11,7 +11,7 @@ almost surely too far. What is left is scored exactly.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -47,6 +47,7 @@ class Index:
 
     ids: np.ndarray
     vectors: np.ndarray
+    homes: np.ndarray  # the list of each sampled vector
     longest: float
     rotation: np.ndarray
     centres: np.ndarray
@@ -86,10 +87,10 @@ def fit(vectors: DataFrame, k: int, recall: float, max_lists: int, seed: int = 7
     ids, sample = rows["vec_id"].to_numpy(), np.stack(rows["embedding"].to_numpy())
     rng = np.random.default_rng(seed)
     rotation = np.linalg.qr(rng.standard_normal((sample.shape[1] + 1,) * 2))[0]
-    index = Index(ids, sample, float(np.sqrt(sizes["m"])), rotation, np.empty((0, 0)), 0)
+    index = Index(ids, sample, np.empty(0), float(np.sqrt(sizes["m"])), rotation, np.empty((0, 0)), 0)
     points = index.rotated(sample)
     centres = _centres(points, int(np.clip(sizes["n"] // 1000, 1, min(max_lists, len(points)))), rng)
-    index = Index(ids, sample, index.longest, rotation, centres, 0)
+    index = replace(index, centres=centres)
     home = index.nearest_lists(points, 1)[:, 0]
     tried = sample[: min(256, len(sample))]
     products = tried @ sample.T
@@ -98,7 +99,7 @@ def fit(vectors: DataFrame, k: int, recall: float, max_lists: int, seed: int = 7
     place = np.argsort(index.nearest_lists(index.rotated(tried, as_query=True), len(centres)), axis=1)
     needed = np.sort(np.take_along_axis(place, home[wanted], axis=1).ravel()) + 1
     n_probes = int(needed[min(int(np.ceil(recall * len(needed))), len(needed)) - 1])
-    return Index(ids, sample, index.longest, rotation, centres, n_probes)
+    return replace(index, homes=home, n_probes=n_probes)
 
 
 def best(rows: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> np.ndarray:
@@ -175,7 +176,8 @@ def nearest(
     vectors. Vectors that are null, zero or hold null or non-finite components take no part, nor do
     those whose length differs from the most common one. Repeated ids count once.
     With fewer candidates than ``k``, all are returned. ``recall`` is the share
-    of neighbours that the probed lists are to hold.
+    of neighbours that the probed lists are to hold. Only a query for which these
+    lists give fewer than ``k`` is filled up from the fitted sample.
     """
     spark = vectors.sparkSession
     vectors = vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<float>")).where(usable(F.col("embedding")))
@@ -190,7 +192,7 @@ def nearest(
     shared = spark.sparkContext.broadcast(index)
 
     def route(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """Choose each query's lists; its best matches in the sample are a first result and a limit for the scan."""
+        """Choose each query's lists. The sampled vectors in them tell a score that its k-th neighbour reaches."""
         index = shared.value
         for batch in batches:
             for start in range(0, len(batch), 256):
@@ -198,12 +200,13 @@ def nearest(
                 asked = np.stack(part["embedding"].to_numpy())
                 lists = index.nearest_lists(index.rotated(asked, as_query=True), index.n_probes)
                 seeds, least = [], []
-                for query_id, vector in zip(part["query_id"], asked):
+                for query_id, vector, probed in zip(part["query_id"], asked, lists):
                     others = np.flatnonzero(index.ids != query_id)
                     scores = _scores(index.vectors[others], vector)
                     top = _highest(scores, index.ids[others], k)
                     seeds.append([{"vec_id": int(index.ids[others[i]]), "score": float(scores[i])} for i in top])
-                    least.append(scores[top[-1]] if len(top) == k else -np.inf)
+                    inside = scores[np.isin(index.homes[others], probed)]
+                    least.append(np.partition(inside, len(inside) - k)[len(inside) - k] if len(inside) >= k else -np.inf)
                 yield part.assign(least=least, lists=list(lists.astype(np.int32)), seeds=seeds)
 
     def deal(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -240,8 +243,14 @@ def nearest(
         return pd.DataFrame({"query_id": grouped.index, "seeds": grouped.to_numpy()})
 
     scanned = left.groupBy("list", "q", "v").cogroup(right.groupBy("list", "q", "v")).applyInPandas(search, FOUND)
-    merged = routed.select("query_id", "seeds").unionAll(scanned).groupBy("query_id").agg(F.flatten(F.collect_list("seeds")).alias("all"))
-    ranked = F.array_sort(F.transform(F.array_distinct("all"), lambda x: F.struct((-x["score"]).alias("s"), x["vec_id"].alias("vec_id"))))
+    spare = routed.select("query_id", F.lit(True).alias("spare"), "seeds")
+    merged = (
+        spare.unionAll(scanned.select("query_id", F.lit(False).alias("spare"), "seeds"))
+        .groupBy("query_id")
+        .agg(*(F.flatten(F.collect_list(F.when(rows, F.col("seeds")))).alias(name) for name, rows in (("hits", ~F.col("spare")), ("seeds", F.col("spare")))))
+        .withColumn("all", F.when(F.size("hits") >= k, F.col("hits")).otherwise(F.array_distinct(F.concat("hits", "seeds"))))
+    )
+    ranked = F.array_sort(F.transform("all", lambda x: F.struct((-x["score"]).alias("s"), x["vec_id"].alias("vec_id"))))
     top = merged.select("query_id", F.posexplode(F.slice(ranked, 1, k)).alias("rank", "hit"))
     return top.select("query_id", (F.col("rank") + 1).alias("rank"), "hit.vec_id", (-F.col("hit.s")).alias("score"))
 

@@ -1,8 +1,8 @@
 """Personal data in texts: exact patterns, and a linear-chain conditional random field over word shapes.
 
-The patterns label a small sample of lines. A field trained on them reads every
+The patterns label a small sample of lines, and so do those for secrets. A field trained on them reads every
 line of the corpus and adds what looks like personal data in its context but misses the
-patterns, such as a phone number without a country code.
+patterns, such as a phone number without a country code, or a person's access token.
 """
 
 from __future__ import annotations
@@ -14,13 +14,16 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from barriopulse.llm.frames import ASCII_SPACE
+from barriopulse.llm import secrets
+from barriopulse.llm.frames import ASCII_SPACE, WORD_PATTERN
 
-KINDS = ("email", "ip", "card", "phone")
+#: Secrets have no pattern here: the trained field alone finds them.
+KINDS = ("email", "ip", "card", "phone", "secret")
+PATTERN_KINDS = KINDS[:4]
 LABELS = ("none", *KINDS)
 Span = tuple[int, int, int]  # index in KINDS, start, end
 
@@ -72,9 +75,10 @@ def pattern_spans(text: str) -> tuple[list[Span], list[Span]]:
 
 
 def shape(word: str) -> tuple[str, str]:
-    """Word shape: letters and digits by class with runs shortened; and how many digits there are."""
-    classes = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", "0", word[:80]))
-    return classes.rstrip(".,;:!?\"')"), f"{min(sum(map(str.isdigit, word[:80])), 20)} digits"
+    """Word shape: letters and digits by class with runs and mixtures shortened; and how many digits there are."""
+    classes = re.sub(r"[^\W\d_]+", "a", re.sub(r"[0-9]+", "0", word))
+    classes = re.sub(r"a?(?:0a){2,}0?|a?(?:0a)+0", "x", classes)
+    return classes.rstrip(".,;:!?\"')")[:80], f"{min(sum(map(str.isdigit, word)), 20)} digits"
 
 
 @dataclass(frozen=True)
@@ -177,28 +181,42 @@ def decode(field: Field, coded: np.ndarray, firsts: np.ndarray) -> np.ndarray:
     return labels
 
 
-def labelled_lines(docs: DataFrame, text: str = "text", n_lines: int = 2000, max_words: int = 40) -> list[tuple[list[str], list[int]]]:
+#: What the lines of each stratum of the training table contain; the first that fits counts.
+STRATA = ("@", r"(?i)(password|passwd|secret|token|api_?key)[\"']? *[:=]|AKIA", r"[0-9]+\.[0-9]+\.[0-9]+\.[0-9]", r"\+[0-9]", r"[0-9]{4}[ -]?[0-9]{4}", "[0-9]")
+
+
+def labelled_lines(
+    docs: DataFrame, text: str = "text", n_lines: int = 2000, max_words: int = 40, max_chars: int = 2000
+) -> list[tuple[list[str], list[int]]]:
     """The training table: up to ``n_lines`` lines with digits or an @, labelled by the patterns.
 
-    The lines are drawn by hash over the whole corpus; of each, up to ``max_words``
-    words around the first digit or @ are used.
+    An equal number is drawn by hash for each of ``STRATA`` over the whole corpus, so that rare kinds are
+    learned too. Of each line, up to ``max_words`` words around the first digit or @ are
+    used; lines for which these have more than ``max_chars`` characters are not drawn.
     """
     lines = docs.select(F.explode(F.split(text, "\n", -1)).alias("line")).where(F.col("line").rlike("[0-9@]"))
-    drawn = lines.select("line", F.xxhash64("line").alias("h")).orderBy("h", "line").limit(n_lines).collect()
-    table = []
-    for row in drawn:
-        line, words = row["line"], [(m[0], *m.span()) for m in WORD.finditer(row["line"])]
-        if not words:
-            continue
-        first = next(i for i, (word, _, _) in enumerate(words) if re.search("[0-9@]", word))
-        words = words[max(0, first - max_words // 2) :][:max_words]
-        labels = [0] * len(words)
-        for kind, start, end in pattern_spans(line)[0]:
-            for i, (_, left, right) in enumerate(words):
-                if left < end and start < right:
-                    labels[i] = kind + 1
-        table.append(([word for word, _, _ in words], labels))
-    return table
+    words = lines.select(F.regexp_extract_all("line", F.lit(f"({WORD_PATTERN})")).alias("words"))
+    first = F.array_position(F.transform("words", lambda word: word.rlike("[0-9@]")), True)
+    around = F.array_join(F.slice("words", F.greatest(first - max_words // 2, F.lit(1)), max_words), " ")
+    stratum = F.coalesce(*(F.when(F.col("line").rlike(pattern), i) for i, pattern in enumerate(STRATA)))
+    drawn = words.select(around.alias("line")).where(F.length("line") <= max_chars)
+    drawn = drawn.select("line", stratum.alias("stratum"), F.xxhash64("line").alias("h"))
+    # The rank is limited within every task first, and only the drawn lines reach the driver.
+    rank = F.row_number().over(Window.partitionBy("stratum").orderBy("h", "line"))
+    drawn = drawn.withColumn("rank", rank).where(F.col("rank") <= max(n_lines // len(STRATA), 1))
+    return [labelled(row["line"]) for row in drawn.orderBy("h", "line").collect()]
+
+
+def labelled(line: str) -> tuple[list[str], list[int]]:
+    """The words of a line and what the patterns say about each; personal data goes before secrets."""
+    words = [(m[0], *m.span()) for m in WORD.finditer(line)]
+    labels = [0] * len(words)
+    hidden = [(KINDS.index("secret"), start, end) for start, kind, end, _ in secrets.find_spans(line) if secrets.KINDS[kind] != "literal"]
+    for kind, start, end in hidden + pattern_spans(line)[0]:
+        for i, (_, left, right) in enumerate(words):
+            if left < end and start < right:
+                labels[i] = kind + 1
+    return [word for word, _, _ in words], labels
 
 
 class Finder:
@@ -287,7 +305,7 @@ def find_personal_data(docs: DataFrame, field: Field, text: str = "text") -> Dat
     """``docs`` with ``personal_data``: kind, start, end (code points, end exclusive) and ``exact`` of every span.
 
     ``exact`` spans match a pattern and pass its check; the others come from the
-    trained field. They are sorted by kind (email, ip, card, phone), then start. A null
+    trained field. They are sorted by kind (email, ip, card, phone, secret), then start. A null
     text has none. An input column called ``personal_data`` is replaced.
     """
     docs = docs.drop("personal_data")

@@ -91,7 +91,7 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     def count(kind: str) -> Column:
         return F.size(F.filter(exact, lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    counts = map(count, pii.KINDS)
+    counts = map(count, pii.PATTERN_KINDS)
     return found.select("doc_id", *counts, F.sha2(joined(exact), 256).alias("base_sha256"), joined("personal_data").alias("spans"))
 
 

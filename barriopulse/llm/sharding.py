@@ -5,6 +5,7 @@ from __future__ import annotations
 import heapq
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -79,7 +80,7 @@ def save_map(
         shard = placed[slot]
         rows.append((slot, shard, n_bytes, n_rows, next_place.get(shard, 0)))
         next_place[shard] = next_place.get(shard, 0) + n_rows
-    spark.createDataFrame(rows, MAP_SCHEMA).coalesce(1).write.parquet(f"{folder}/version={version}")
+    spark.createDataFrame(rows, MAP_SCHEMA).coalesce(1).write.mode("append").parquet(f"{folder}/version={version}")
     return load_map(spark, folder, version)
 
 
@@ -87,12 +88,33 @@ def load_map(spark: SparkSession, folder: str, version: int) -> DataFrame:
     return spark.read.schema(MAP_SCHEMA).parquet(f"{folder}/version={version}")
 
 
+def latest_version(spark: SparkSession, folder: str) -> int:
+    """The newest version of the map under ``folder``; 0 if there is none."""
+    try:
+        return spark.read.schema(f"{MAP_SCHEMA}, version int").parquet(folder).agg(F.max("version")).first()[0] or 0
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return 0
+
+
+def next_map(spark: SparkSession, sizes: list[tuple[int, int, int]], n_shards: int, folder: str) -> DataFrame:
+    """Edit the latest map under ``folder`` for these sizes and shards, or balance a first one, and store it as a new version."""
+    version = latest_version(spark, folder)
+    if version:
+        current = {row["virtual_slot"]: row["shard"] for row in load_map(spark, folder, version).collect()}  # at most N_SLOTS
+        placed = rebalanced_map(current, sizes, n_shards)
+    else:
+        placed = balanced_map(sizes, n_shards)
+    return save_map(spark, placed, sizes, folder, version + 1)
+
+
 def sized(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Key, size in bytes (text plus 8 for the key), CRC-32 of the text and virtual slot of every document."""
     whole = F.coalesce(F.col(text), F.lit(""))
     return docs.select(
         F.col(key), (F.octet_length(whole) + 8).cast("long").alias("size"), F.crc32(whole).alias("text_crc32")
-    ).withColumn("virtual_slot", slot_of(F.col(key), F.col("text_crc32")))
+    ).withColumn("virtual_slot", slot_of(F.col(key), F.when(F.col(key).isNull(), F.col("text_crc32"))))
 
 
 def assign_shards(
@@ -103,12 +125,15 @@ def assign_shards(
     Shards have nearly equal bytes. ``place`` numbers the documents of a shard
     from 0 without gaps: slots follow each other, and within one the key, then
     the checksum, decides. Null and empty texts count 8 bytes. Documents without a
-    key spread by their text. The map goes to ``map_folder`` (default: a run folder) as version 1.
+    key spread by their text. Others keep their slot when their text is edited.
+
+    ``map_folder`` keeps the versions of the slot map (default: a fresh run folder). Where it has one, the
+    latest is edited rather than made anew, so that few documents move as the corpus or the number of shards grows.
     """
     records = sized(docs, key, text)
     sizes = slot_sizes(records)
     folder = map_folder or new_run_folder(docs.sparkSession, "slot-map")
-    slots = save_map(docs.sparkSession, balanced_map(sizes, n_shards), sizes, folder, 1)
+    slots = next_map(docs.sparkSession, sizes, n_shards, folder)
     within = Window.partitionBy("virtual_slot").orderBy(key, "text_crc32")
     # The map has at most N_SLOTS rows, so it always fits a broadcast.
     return (
@@ -116,9 +141,3 @@ def assign_shards(
         .join(F.broadcast(slots.select("virtual_slot", "shard", "first_place")), "virtual_slot")
         .select(key, "size", "text_crc32", "virtual_slot", "shard", (F.col("first_place") + F.col("_rank")).alias("place"))
     )
-
-
-def write_shards(docs: DataFrame, assigned: DataFrame, path: str, key: str = "doc_id") -> None:
-    """Write the documents into one folder per shard, for a table whose key is unique."""
-    placed = docs.drop("shard").join(assigned.select(key, "shard"), key)
-    placed.repartition("shard", F.pmod(F.xxhash64(key), F.lit(16))).write.partitionBy("shard").parquet(path)

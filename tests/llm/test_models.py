@@ -140,6 +140,21 @@ def test_neighbours_reach_the_recall_of_their_index(spark):
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_neighbours_come_from_the_lists_and_not_from_the_sample(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "SAMPLE", 400)
+    rng = np.random.default_rng(3)
+    centres = rng.standard_normal((40, 24)) * 2
+    vectors = (centres[rng.integers(0, 40, 12_000)] + rng.standard_normal((12_000, 24))).astype(np.float32)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = neighbours.nearest(table.where("vec_id % 100 = 0"), table, k=20).collect()
+    hits = 0
+    for query in range(0, 12_000, 100):
+        scores = vectors.astype(float) @ vectors[query].astype(float)
+        scores[query] = -np.inf
+        hits += len(set(np.argsort(-scores)[:20].tolist()) & {r["vec_id"] for r in found if r["query_id"] == query})
+    assert len(found) == 20 * 120 and hits >= 0.9 * 20 * 120
+
+
 def test_pages_follow_their_hosts_consensus(spark):
     body = "A long paragraph of the article, with words enough to win. " * 3
     page = '<body><nav><a href="/">Home</a></nav><div class="post-{0}"><h1>T{0}</h1><p>{1}<br>x &amp; y<p>end</div><div class="comments"><p>{2}</div><script>"</p>"</script><footer>f</footer>'
@@ -232,3 +247,25 @@ def test_the_field_learns_the_patterns_and_generalises(spark):
     spans = {r["doc_id"]: [(s["kind"], s["start"], s["end"], s["exact"]) for s in r["personal_data"]] for r in found}
     assert spans[1] == [("phone", 12, 26, False)], "no country code, so no pattern matches"
     assert spans[2] == spans[3] == [] and spans[4] == [("phone", 5, 22, True)]
+
+
+def test_the_field_finds_secrets_that_only_the_training_labels_know(spark):
+    # Made-up credentials in made-up sentences.
+    draw = random.Random(2)
+
+    def secret():
+        return "".join(draw.choices("0123456789abcdef", k=40))
+
+    def line(i):
+        filler = ["".join(draw.choices("abcdefgh", k=5)) for _ in range(8)]
+        datum = [f'token = "{secret()}"', f"room {draw.randint(1, 99)}", f"in {draw.randint(1900, 2030)}"][i % 3]
+        return " ".join([*filler[:4], datum, *filler[4:]])
+
+    field = pii.train(pii.labelled_lines(spark.createDataFrame([(i, line(i)) for i in range(900)], "doc_id long, text string")))
+    token = secret()
+    rows = [(1, f'set token = "{token}" here'), (2, "in 1999 there were 12 rooms"), (3, "字" * 100 + "1")]
+    found = pii.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"), field).collect()
+    spans = {r["doc_id"]: [(s["kind"], rows[r["doc_id"] - 1][1][s["start"] : s["end"]]) for s in r["personal_data"]] for r in found}
+    assert [kind for kind, _ in spans[1]] == ["secret"] and token in spans[1][0][1]
+    assert spans[2] == spans[3] == []
+    assert pii.shape("字" * 100 + "1")[1] == "1 digits"

@@ -89,14 +89,16 @@ def test_every_participant_becomes_the_assistant_once(spark):
 
 def test_long_dialogues_are_cut_into_parts(spark):
     turns = spark.range(600).select(F.lit(7).alias("conv_id"), F.col("id").alias("turn"), F.lit(None).cast("string").alias("role"), F.lit("t").alias("text"))
-    rows = chat.rotate_perspectives(turns).collect()
+    whole = chat.rotate_perspectives(turns).collect()
+    assert [(r["part"], r["n_turns"], r["speaker"], len(r["spans"])) for r in whole] == [(0, 600, "unknown", 600)]
+    rows = chat.rotate_perspectives(turns, turns_per_part=256).collect()
     assert sorted((r["part"], r["n_turns"], r["speaker"]) for r in rows) == [(0, 256, "unknown"), (1, 256, "unknown"), (2, 88, "unknown")]
 
 
 def test_parts_repeat_the_context_and_skip_silent_speakers(spark):
     # A made-up dialogue with timestamps for turn numbers.
     rows = [(1, 0, "system", "Be kind"), *((1, 1000 * i, "ann" if i < 200 else "bob", f"t{i}") for i in range(1, 300)), (1, None, "bob", "end")]
-    rendered = chat.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string")).collect()
+    rendered = chat.rotate_perspectives(spark.createDataFrame(rows, "conv_id long, turn long, role string, text string"), turns_per_part=256).collect()
     got = {(r["part"], r["speaker"]): r for r in rendered}
     assert {key: r["n_turns"] for key, r in got.items()} == {(0, "ann"): 256, (0, "bob"): 256, (1, "bob"): 46}
     assert got[1, "bob"]["text"].startswith("<|system|>\nBe kind\n<|assistant|>\nt256\n")
@@ -113,6 +115,17 @@ def test_shards_are_balanced_and_numbered_without_gaps(spark):
     assert max(sizes) - min(sizes) < 0.01 * sum(sizes) / 7
 
 
+def test_later_runs_edit_the_latest_map(spark, tmp_path):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("some text").alias("text"))
+    folder = str(tmp_path / "map")
+    runs = [(docs.where("doc_id < 18000"), 8), (docs.withColumn("text", F.lit("an edited text")), 8), (docs, 9)]
+    placed = [{r["doc_id"]: r["shard"] for r in sharding.assign_shards(d, n, map_folder=folder).collect()} for d, n in runs]
+    assert sharding.latest_version(spark, folder) == 3 and sharding.load_map(spark, folder, 1).count() > 7000
+    moved = [sum(after[doc] != shard for doc, shard in before.items()) for before, after in zip(placed, placed[1:])]
+    assert moved[0] < 0.05 * 20_000 and moved[1] < 0.15 * 20_000
+    assert max(Counter(placed[2].values()).values()) < 1.05 * 20_000 / 9
+
+
 def test_rebalancing_moves_few_slots():
     sizes = [(slot, 100 + slot % 7, 1) for slot in range(1000)]
     before = sharding.balanced_map(sizes, 10)
