@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from barriopulse.jobs import inputs
-from barriopulse.operators import metrics, movements, releases, reports, rules, sketches
+from barriopulse.operators import hotspots, metrics, movements, releases, reports, rules, sketches
 from barriopulse.operators.dedup import dedup_events
 from barriopulse.operators.joins import skew_safe_left_join
 from barriopulse.operators.silver import accepted, with_calendar
@@ -117,6 +117,14 @@ def top_zones(spark: SparkSession, data_dir: str, k: int = 20) -> DataFrame:
     return reports.top_k(m, order, k, ["barrio", "count"])
 
 
+def ping_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of crowded grid cells, to site outdoor campaigns regardless of neighbourhood borders."""
+    stored = new_run_folder(spark, "cell-visits")
+    visits = hotspots.visits_by_cell(inputs.deduplicated(spark, data_dir))
+    visits.write.parquet(stored)
+    return hotspots.hotspots(spark.read.schema(visits.schema).parquet(stored))
+
+
 def approx_unique_users_by_barrio_day(spark: SparkSession, data_dir: str) -> DataFrame:
     located = metrics.located(inputs.silver(spark, data_dir))
     return sketches.estimate_users(sketches.unique_user_sketches(located))

@@ -15,7 +15,7 @@ from barriopulse.operators import movements
 from barriopulse.operators.dedup import dedup_events
 from barriopulse.operators.silver import accepted
 from barriopulse.operators.spatial import locate_zones
-from barriopulse.plans import backfill, compaction, incremental, layers, versions
+from barriopulse.plans import backfill, compaction, incremental, layers, replay, versions
 from barriopulse.settings import PipelineSettings
 from barriopulse.sources.topic import TopicSource, publish, read_topic, read_topic_stream
 from barriopulse.streaming import queries as sq
@@ -252,3 +252,31 @@ def test_streamed_enrichment_takes_a_user_table_of_any_size(spark, small_dir):
     for query in sq.enrich_stream(stream, users, zones, root, f"{root}/c", PipelineSettings(max_broadcast_rows=0)):
         query.awaitTermination()
     assert spark.read.parquet(f"{root}/geo_events_enriched").count() >= inputs.silver(spark, small_dir).count()
+
+
+def test_repaired_pings_are_published_once(spark, small_dir):
+    # Made-up pings whose coordinates are written as text, exchanged, or beyond repair.
+    ping = '{"event_id":"%s","user_id":"u","timestamp":"2026-08-12T10:00:00Z","note":"a \\"latitude\\" é","latitude":%s,"longitude":%s}'
+    points = {
+        "text": ('"-34.61"', "-58.44"), "turned": ("-58.44", "-34.61"), "both": ('"-58.44"', '"-34.61"'), "good": ("-34.6", "-58.4"),
+        "words": ('"-34.61 S"', "-58.44"), "spaced": ('" -34.61"', "-58.44"), "far": ("10", "20"), "none": ("null", "-58.44"),
+    }
+    rows = [(ping % (name, *point), i) for i, (name, point) in enumerate(points.items())]
+    rows += [(ping % ("good", '"-34.65"', "-58.45"), 20), (ping % ("text", '"-34.62"', "-58.45"), 21)]
+    messages = spark.createDataFrame(rows, "text string, offset long").select(
+        F.encode("text", "UTF-8").alias("value"), F.lit("geo-pings").alias("topic"), F.lit(0).alias("partition"), "offset",
+        F.expr("timestamp '2026-08-12 10:00:00Z' + make_interval(0, 0, 0, 0, 0, 0, offset)").alias("timestamp"), F.lit(None).cast("binary").alias("key"),
+        F.lit(0).alias("timestampType"),
+    )
+    root = new_run_folder(spark, "replay-test")
+    source, paths = TopicSource(path=f"{root}/landing"), layers.LayerPaths(f"{root}/lake")
+    users, zones = inputs.users(spark, small_dir), inputs.zones(spark, small_dir)
+    messages.write.parquet(source.path)
+    layers.ingest_batch(spark, source, paths)
+    layers.refresh_layers(spark, paths, users, zones)
+    gained = [replay.replay_repaired(spark, source, paths, users, zones).select("event_id", "latitude", "longitude").collect() for _ in range(2)]
+    assert sorted(map(tuple, gained[0])) == [(name, -34.61, -58.44) for name in ("both", "text", "turned")] and gained[1] == []
+    silver = layers.read_layer(spark, paths, "geo_events_enriched")
+    assert {r["event_id"]: r["latitude"] for r in silver.collect()} == {"both": -34.61, "good": -34.6, "text": -34.61, "turned": -34.61}
+    published = read_topic(spark, source).filter("offset > 100").select(F.col("value").cast("string")).collect()
+    assert len(published) == 3 and all('"note":"a \\"latitude\\" é"' in r["value"] for r in published)
