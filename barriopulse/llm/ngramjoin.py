@@ -5,7 +5,8 @@
 2. Documents that share enough prefix n-grams with others, directly or through others, form a
    group. Most documents are alone and need no further work. Equal sets count as one.
 3. The sets of a group are stored in a prefix tree and compared in one walk over it.
-   Large groups are cut into cells, so that no task holds more than ``CELL`` n-grams.
+   Large groups are cut into cells of about ``CELL`` n-grams. Near copies of one text are linked
+   first, through a sample that all cells hold; only sets that this leaves apart are compared across cells.
 4. The links found give the components.
 """
 
@@ -21,7 +22,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from barriopulse.llm.components import components
-from barriopulse.llm.frames import broadcast_if_few, stored
+from barriopulse.llm.frames import broadcast_if_few, stored, uniform
 from barriopulse.llm.prefixtree import PrefixTree
 from barriopulse.llm.shingles import Shingler, mixed
 
@@ -30,6 +31,8 @@ FREQUENT = 100_000
 #: N-grams that one task compares at a time.
 CELL = 2_000_000
 CELL_KEY = ("root", "band", "low", "high")
+#: Bands of cells that hold a whole small group, or a part of a large one. Others are numbered by size class, from -1.
+SMALL, LARGE = -3, -2
 
 
 def prefix_length(n: int, percent: int) -> int:
@@ -126,24 +129,50 @@ def candidate_groups(table: DataFrame, percent: int) -> DataFrame:
     return components(kept.where("set_id != least").select("set_id", "least").distinct())
 
 
-def _cells(sets: DataFrame, percent: int) -> DataFrame:
-    """Deal the sets of every group to cells such that any two that may be similar meet in one.
+def _own_part(parts: Column) -> Column:
+    return F.pmod(F.xxhash64("node"), parts)
 
-    ``sets``: root, node, n (the set's size) and member (a document that has it). A small group is one cell. A large one is cut
-    into bands of two neighbouring size classes, since similar sets differ little in size. A
-    band that is still too large is dealt into parts, and every pair of parts is a cell.
+
+def first_cells(sets: DataFrame) -> DataFrame:
+    """Deal the sets of every group to cells: a small group is one, a large one is cut into parts.
+
+    ``sets``: root, node, n (the set's size), member (a document that has it) and total (the n-grams of its group).
+    About half a cell's worth of a large group, drawn by hash, is in all of its parts: near copies of one
+    text are linked through those, however many parts they are in.
     """
-    totals = sets.groupBy("root").agg(F.sum("n").alias("total"))
+    parts = F.ceil(2 * F.col("total") / CELL)
+    everywhere = uniform(F.col("node"), F.lit("everywhere")) < CELL / 2 / F.col("total")
+    places = F.when(everywhere, F.sequence(F.lit(0).cast("long"), parts - 1)).otherwise(F.array(_own_part(parts)))
+    large = F.col("total") > CELL
+    dealt = sets.withColumn("low", F.explode(F.when(large, places).otherwise(F.array(F.lit(0).cast("long")))))
+    return dealt.select("root", F.when(large, LARGE).otherwise(SMALL).cast("long").alias("band"), "low", F.col("low").alias("high"), "member")
+
+
+def remaining_cells(sets: DataFrame, linked: DataFrame, percent: int) -> DataFrame:
+    """Deal the sets of large groups to cells such that any two that may be similar, but are not linked yet, meet in one.
+
+    ``linked``: the components found so far. The largest one of a group needs no more comparisons within itself, so its
+    parts only meet those of the other sets. All are first cut into bands of two neighbouring size classes, since similar
+    sets differ little in size.
+    """
+    known = sets.join(linked.select("node", F.col("root").alias("component")), "node", "left")
+    known = known.withColumn("component", F.coalesce("component", "node"))
+    weights = known.groupBy("root", "component").agg(F.sum("n").alias("weight"))
+    largest = weights.groupBy("root").agg(F.max(F.struct("weight", "component"))["component"].alias("largest"))
     # Slightly wider classes than the similarity asks for, so that rounding can't part two sets.
     size_class = F.floor(F.log(F.col("n").cast("double")) / (-1.001 * math.log(percent / 100)))
-    bands = F.when(F.col("total") <= CELL, F.array(F.lit(-2).cast("long"))).otherwise(F.array(size_class - 1, size_class))
-    banded = sets.join(totals, "root").withColumn("band", F.explode(bands))
-    parts = banded.groupBy("root", "band").agg(F.ceil(2 * F.sum("n") / CELL).alias("parts"))
-    parts = parts.withColumn("parts", F.when(F.col("parts") <= 2, 1).otherwise(F.col("parts")))
+    banded = known.join(largest, "root").withColumns({"open": F.col("component") != F.col("largest"), "band": F.explode(F.array(size_class - 1, size_class))})
+
+    def parts(which: Column) -> Column:
+        return F.ceil(2 * F.coalesce(F.sum(F.when(which, F.col("n"))), F.lit(0)) / CELL)
+
+    counts = banded.groupBy("root", "band").agg(parts(F.col("open")).alias("open_parts"), parts(~F.col("open")).alias("other_parts"))
+    own = F.when(F.col("open"), _own_part(F.col("open_parts"))).otherwise(F.col("open_parts") + _own_part(F.col("other_parts")))
+    meets = F.col("open_parts") + F.when(F.col("open"), F.col("other_parts")).otherwise(0)
     return (
-        banded.join(parts, ["root", "band"])
-        .withColumn("part", F.pmod(F.xxhash64("node"), F.col("parts")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        banded.join(counts.where("open_parts > 0"), ["root", "band"])
+        .withColumn("part", own)
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), meets - 1)))
         .select("root", "band", F.least("part", "other").cast("long").alias("low"), F.greatest("part", "other").cast("long").alias("high"), "member")
     )
 
@@ -169,15 +198,25 @@ def whole_sets(docs: DataFrame, cells: DataFrame, key: str, text: str, words: in
 def similar_sets(docs: DataFrame, table: DataFrame, key: str, text: str, words: int, percent: int) -> DataFrame:
     """Links between different sets, enough to connect all that are similar: a, b (ids of sets)."""
     sets = table.join(candidate_groups(table, percent), F.col("set_id") == F.col("node"))
-    sets = sets.groupBy("root", "node").agg(F.first("n_shingles").alias("n"), F.min("doc_id").alias("member"))
-    cells = stored(_cells(stored(sets, "ngram-groups"), percent), "ngram-cells")
+    sets = stored(sets.groupBy("root", "node").agg(F.first("n_shingles").alias("n"), F.min("doc_id").alias("member")), "ngram-groups")
+    sets = sets.join(sets.groupBy("root").agg(F.sum("n").alias("total")), "root")
 
     def compare(cell: pd.DataFrame) -> pd.DataFrame:
         nodes = cell["node"].to_numpy()
         tree = PrefixTree([np.asarray(grams).view(np.uint64) for grams in cell["grams"]])
-        return pd.DataFrame([(nodes[i], nodes[j]) for i, j in tree.links(percent)], columns=["a", "b"], dtype="int64")
+        links = [(nodes[i], nodes[j], cell["band"].iat[0]) for i, j in tree.links(percent)]
+        return pd.DataFrame(links, columns=["a", "b", "band"], dtype="int64")
+
+    def compared(cells: DataFrame) -> DataFrame:
+        whole = whole_sets(docs, stored(cells, "ngram-cells"), key, text, words)
+        return stored(whole.groupBy(*CELL_KEY).applyInPandas(compare, "a long, b long, band long"), "ngram-links")
 
-    return whole_sets(docs, cells, key, text, words).groupBy(*CELL_KEY).applyInPandas(compare, "a long, b long")
+    links = compared(first_cells(sets))
+    large = sets.where(F.col("total") > CELL)
+    if not large.isEmpty():
+        linked = components(links.where(F.col("band") == LARGE).select("a", "b"))
+        links = links.unionAll(compared(remaining_cells(large, linked, percent)))
+    return links.select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", words: int = 5, percent: int = 80) -> DataFrame:
@@ -190,8 +229,7 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", wo
     Repeated rows are all returned. ``key`` must hold whole numbers.
     """
     table = stored(prefixes(docs, key, text, words, percent), "ngram-prefixes")
-    links = stored(similar_sets(docs, table, key, text, words, percent), "ngram-links")
-    linked = components(links)
+    linked = components(similar_sets(docs, table, key, text, words, percent))
     sets = table.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
     rooted = sets.join(linked, sets["set_id"] == linked["node"], "left").withColumn("root", F.coalesce("root", "set_id"))
     rooted = stored(rooted.select("set_id", "root", "least"), "ngram-roots")
