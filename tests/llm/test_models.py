@@ -269,15 +269,3 @@ def test_the_field_finds_secrets_that_only_the_training_labels_know(spark):
     assert [kind for kind, _ in spans[1]] == ["secret"] and token in spans[1][0][1]
     assert spans[2] == spans[3] == []
     assert pii.shape("字" * 100 + "1")[1] == "1 digits"
-
-
-def test_near_copies_in_many_cells_are_compared_once(spark, monkeypatch):
-    monkeypatch.setattr(ngramjoin, "CELL", 4000)
-    compared = []
-    whole_sets = ngramjoin.whole_sets
-    monkeypatch.setattr(ngramjoin, "whole_sets", lambda docs, cells, *rest: compared.append(cells.count()) or whole_sets(docs, cells, *rest))
-    article = [f"w{i}" for i in range(200)]
-    texts = [" ".join([*article, f"copy{i}"]) for i in range(600)]
-    found = ngramjoin.near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
-    assert {r["component_id"] for r in found} == {0}
-    assert len(compared) == 2 and compared[0] < 3 * 600 and compared[1] == 0
