@@ -114,16 +114,22 @@ def set_id(grams: np.ndarray) -> int:
 
 
 def candidate_groups(table: DataFrame, percent: int) -> DataFrame:
-    """Sets that share enough prefix n-grams with others, directly or through others: node (a set's id), root."""
+    """Sets that share enough prefix n-grams with others, directly or through others: node (a set's id), root.
+
+    A similar set shares at least ``need`` of the listed n-grams. Each set leaves out the
+    ``need`` - 1 that most others list, in an order common to all sets: the least common one that two
+    similar sets share then remains in both. So passages quoted by many documents don't join them.
+    """
     need = _least_shared(F.col("n_shingles"), percent)
     grams = table.select("set_id", need.alias("need"), F.explode("prefix").alias("gram"))
     holders = Window.partitionBy("gram")
     least, most = F.min("set_id").over(holders), F.max("set_id").over(holders)
-    shared = grams.withColumns({"least": least, "most": most}).where("least != most").select("set_id", "need", "gram")
-    shared = stored(shared, "ngram-shared")
-    enough = shared.groupBy("set_id").agg(F.count("*").alias("n"), F.first("need").alias("need")).where("n >= need")
-    kept = shared.join(enough.select("set_id"), "set_id", "left_semi").withColumn("least", least)
-    return components(kept.where("set_id != least").select("set_id", "least").distinct())
+    shared = grams.withColumns({"least": least, "most": most, "holders": F.count("*").over(holders)}).where("least != most")
+    # Equal sets may be listed by several tasks; the rank counts each of their n-grams once.
+    place = F.dense_rank().over(Window.partitionBy("set_id").orderBy(F.desc("holders"), "gram"))
+    rare = shared.select("set_id", "need", "gram", "holders").withColumn("place", place).where("place >= need")
+    links = rare.select("set_id", "gram").withColumn("least", least).where("set_id != least")
+    return components(links.select("set_id", "least").distinct())
 
 
 def _cells(sets: DataFrame, percent: int) -> DataFrame:

@@ -119,6 +119,18 @@ def test_near_duplicates_equal_brute_force(spark, monkeypatch, cell):
     assert kept == set(roots(len(texts), close))
 
 
+def test_a_passage_in_all_documents_joins_no_groups(spark, monkeypatch):
+    monkeypatch.setattr(ngramjoin, "FREQUENT", 0)
+    passage = [f"quoted{k}" for k in range(12)]
+    bodies = [[f"d{i}w{k}" for k in range(75)] for i in range(30)]
+    texts = [" ".join(body[:cut] + passage + body[cut:]) for body in bodies for cut in (30, 31)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    table = ngramjoin.prefixes(docs, "doc_id", "text", 5, 80).cache()
+    ids = [row["set_id"] for row in table.orderBy("doc_id").collect()]
+    found = {row["node"]: row["root"] for row in ngramjoin.candidate_groups(table, 80).collect()}
+    assert found == {node: min(pair) for pair in zip(ids[::2], ids[1::2]) for node in pair}
+
+
 def test_neighbours_reach_the_recall_of_their_index(spark):
     rng = np.random.default_rng(2)
     vectors = rng.standard_normal((6000, 16)).astype(np.float32) * rng.uniform(0.5, 2, (6000, 1)).astype(np.float32)
