@@ -16,8 +16,11 @@ DEFAULTS = PipelineSettings()
 
 
 def topic_source(data_dir: str) -> TopicSource:
-    """The topic as the ``geo_messages`` Parquet file of a data folder, readable in batch or as a stream."""
-    return TopicSource(path=data_dir, options={"pathGlobFilter": "geo_messages.parquet"})
+    """The topic as the ``geo_messages`` Parquet table of a data folder, one file or a folder of them, in batch or as a stream.
+
+    The path is a pattern, since a stream takes a single file only from a pattern.
+    """
+    return TopicSource(path=f"{data_dir}/geo_messages.parque[t]")
 
 
 def messages(spark: SparkSession, data_dir: str) -> DataFrame:
