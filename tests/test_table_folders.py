@@ -8,6 +8,7 @@ from madetables import write_tables
 
 JOBS = [
     audience.approx_arrival_lag_quantiles,
+    audience.approx_unique_users_by_comuna_week,
 ]
 
 
