@@ -9,6 +9,7 @@ from madetables import write_tables
 JOBS = [
     audience.approx_arrival_lag_quantiles,
     audience.approx_unique_users_by_comuna_week,
+    audience.approx_unique_users_by_barrio_day,
 ]
 
 
