@@ -2,7 +2,7 @@
 
 import pytest
 
-from barriopulse.jobs import audience
+from barriopulse.jobs import audience, storage
 from compare import bag_diff, spark_rows
 from madetables import write_tables
 
@@ -10,6 +10,7 @@ JOBS = [
     audience.approx_arrival_lag_quantiles,
     audience.approx_unique_users_by_comuna_week,
     audience.approx_unique_users_by_barrio_day,
+    storage.bronze_ingest_batch,
 ]
 
 
