@@ -11,6 +11,7 @@ JOBS = [
     audience.approx_unique_users_by_comuna_week,
     audience.approx_unique_users_by_barrio_day,
     storage.bronze_ingest_batch,
+    audience.approx_heavy_users,
 ]
 
 
