@@ -2,7 +2,7 @@
 
 import pytest
 
-from barriopulse.jobs import audience, storage
+from barriopulse.jobs import audience, steps, storage
 from compare import bag_diff, spark_rows
 from madetables import write_tables
 
@@ -12,6 +12,7 @@ JOBS = [
     audience.approx_unique_users_by_barrio_day,
     storage.bronze_ingest_batch,
     audience.approx_heavy_users,
+    steps.calendar_columns,
 ]
 
 
