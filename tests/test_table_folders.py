@@ -13,6 +13,7 @@ JOBS = [
     storage.bronze_ingest_batch,
     audience.approx_heavy_users,
     steps.calendar_columns,
+    audience.campaign_audience,
 ]
 
 
