@@ -14,6 +14,7 @@ JOBS = [
     audience.approx_heavy_users,
     steps.calendar_columns,
     audience.campaign_audience,
+    steps.boundary_events,
 ]
 
 
