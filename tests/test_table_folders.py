@@ -15,6 +15,7 @@ JOBS = [
     steps.calendar_columns,
     audience.campaign_audience,
     steps.boundary_events,
+    audience.campaign_recommendations,
 ]
 
 
