@@ -16,6 +16,7 @@ JOBS = [
     audience.campaign_audience,
     steps.boundary_events,
     audience.campaign_recommendations,
+    audience.daily_active_users,
 ]
 
 
