@@ -17,6 +17,7 @@ JOBS = [
     steps.boundary_events,
     audience.campaign_recommendations,
     audience.daily_active_users,
+    steps.decode_events,
 ]
 
 
