@@ -2,7 +2,7 @@
 
 import pytest
 
-from barriopulse.jobs import audience, steps, storage
+from barriopulse.jobs import audience, quality, steps, storage
 from compare import bag_diff, spark_rows
 from madetables import write_tables
 
@@ -18,6 +18,7 @@ JOBS = [
     audience.campaign_recommendations,
     audience.daily_active_users,
     steps.decode_events,
+    quality.bronze_partition_counts,
 ]
 
 
