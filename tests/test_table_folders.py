@@ -19,6 +19,7 @@ JOBS = [
     audience.daily_active_users,
     steps.decode_events,
     quality.bronze_partition_counts,
+    steps.dedup_events,
 ]
 
 
