@@ -20,6 +20,7 @@ JOBS = [
     steps.decode_events,
     quality.bronze_partition_counts,
     steps.dedup_events,
+    quality.duplicate_events_report,
 ]
 
 
