@@ -21,6 +21,7 @@ JOBS = [
     quality.bronze_partition_counts,
     steps.dedup_events,
     quality.duplicate_events_report,
+    steps.future_events,
 ]
 
 
