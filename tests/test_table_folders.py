@@ -22,6 +22,7 @@ JOBS = [
     steps.dedup_events,
     quality.duplicate_events_report,
     steps.future_events,
+    steps.join_users,
 ]
 
 
