@@ -23,6 +23,7 @@ JOBS = [
     quality.duplicate_events_report,
     steps.future_events,
     steps.join_users,
+    audience.inactive_users,
 ]
 
 
