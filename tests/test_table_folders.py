@@ -13,6 +13,7 @@ JOBS = [
     storage.bronze_ingest_batch,
     audience.approx_heavy_users,
     steps.calendar_columns,
+    storage.backfill_date_range,
     audience.campaign_audience,
     steps.boundary_events,
     audience.campaign_recommendations,
