@@ -19,6 +19,7 @@ JOBS = [
     audience.campaign_recommendations,
     audience.daily_active_users,
     steps.decode_events,
+    audience.dashboard_cube,
     quality.bronze_partition_counts,
     steps.dedup_events,
     quality.duplicate_events_report,
