@@ -24,6 +24,7 @@ JOBS = [
     steps.dedup_events,
     quality.duplicate_events_report,
     steps.future_events,
+    storage.gold_refresh,
     steps.join_users,
     audience.inactive_users,
 ]
