@@ -37,7 +37,7 @@ LATIN_WORD = re.compile(
     rf"|[{SPACES}]+(?![^{SPACES}])|[{SPACES}]+"
 )
 BEYOND_LATIN = re.compile("[^\0-ɏ]")
-#: Distinct words that a task counts at a time, or that a worker keeps the ids of.
+#: Distinct words that a task counts at a time.
 MEMORY_WORDS = 300_000
 #: Characters of text that are encoded together.
 BLOCK = 500_000
@@ -168,15 +168,17 @@ class Merger:
 
 
 class Encoder:
-    """Ids of texts, from the words' ids in the lexicon or merged on demand."""
+    """Ids of texts, from the words' ids in the lexicon or merged on demand.
+
+    Between blocks of text, only words of the lexicon stay in memory, so that rare words don't pile up there.
+    """
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon) -> None:
         self.vocabulary, self.lexicon, self.merger = vocabulary, lexicon, Merger(vocabulary)
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: set[str]) -> None:
-        if len(self.known) > MEMORY_WORDS:
-            self.known.clear()
+    def _learn(self, words: set[str]) -> list[str]:
+        """Add the words' ids to ``known``; returns those that the lexicon lacks."""
         new = list(words.difference(self.known))
         plain = [word.encode("utf-8") for word in new]
         ids = self.lexicon.ids(plain)
@@ -184,16 +186,19 @@ class Encoder:
         for i, merged in zip(unseen, self.merger.merge([plain[i] for i in unseen])):
             ids[i] = merged
         self.known.update(zip(new, ids))
+        return [new[i] for i in unseen]
 
     def _encode_block(self, texts: list[str]) -> Iterator[bytes]:
         pieces = [self.vocabulary.pieces(text) for text in texts]
         words = [[cut_words(piece) for piece in each[::2]] for each in pieces]
-        self._learn({word for each in words for piece in each for word in piece})
+        rare = self._learn({word for each in words for piece in each for word in piece})
         for each, found in zip(pieces, words):
             encoded = [b"".join(map(self.known.__getitem__, piece)) for piece in found]
             for k, name in enumerate(each[1::2]):
                 encoded[k] += self.vocabulary.added[name].to_bytes(4, "little")
             yield b"".join(encoded)
+        for word in rare:
+            del self.known[word]
 
     def encode(self, texts: Iterable[str]) -> Iterator[bytes]:
         """Every text's ids as little-endian 32-bit integers."""
@@ -260,9 +265,14 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", n
 
 
 def _slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``ROWS`` rows at a time.
+
+    Arrow would keep the memory of earlier rows, and a worker process lives on after its task, so unused memory is released.
+    """
     for batch in batches:
         for start in range(0, len(batch), ROWS):
             yield batch.slice(start, ROWS)
+            pa.default_memory_pool().release_unused()
 
 
 def encode(docs: DataFrame, tokenizer_file: str, text: str = "text", n_words: int = 100_000) -> DataFrame:

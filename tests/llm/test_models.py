@@ -61,6 +61,15 @@ def test_words_merged_together_equal_words_merged_alone(tokenizer):
     assert bpe.Merger(vocabulary).merge(words) == alone
 
 
+def test_an_encoder_keeps_only_words_of_its_lexicon(tokenizer):
+    with open(tokenizer, encoding="utf-8") as file:
+        vocabulary = bpe.Vocabulary(file.read())
+    merge = bpe.Merger(vocabulary).merge
+    encoder = bpe.Encoder(vocabulary, Lexicon(compile_lexicon([(b"the", *merge([b"the"]))])))
+    assert list(encoder.encode(["the quokka", "quokka"])) == [b"".join(merge([b"the", b" quokka"])), *merge([b"quokka"])]
+    assert set(encoder.known) == {"the"}
+
+
 def test_bpe_equals_the_reference_tokenizer(spark, tokenizer):
     from tokenizers import Tokenizer
 
